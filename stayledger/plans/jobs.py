@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.operators import reports
+from stayledger.operators import analytics, identity, quality, reports
 from stayledger.session import run_folder
 from stayledger.sources.tables import load_tables, table_path, write_table
 
@@ -65,3 +65,97 @@ def billed_days(spark: SparkSession, root: str) -> DataFrame:
 
 def in_house_guests(spark: SparkSession, root: str) -> DataFrame:
     return reports.in_house_guests(_tables(spark, root))
+
+
+def staff_service_workload(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.staff_service_workload(_tables(spark, root))
+
+
+def top_service_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_service_descriptions(_tables(spark, root))
+
+
+def daily_arrivals_departures(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_arrivals_departures(_tables(spark, root))
+
+
+def repeat_guests(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.repeat_guests(_tables(spark, root))
+
+
+def guest_stay_history(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.guest_stay_history(_tables(spark, root))
+
+
+def length_of_stay_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.length_of_stay_by_type(_tables(spark, root))
+
+
+def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_revenue_trend(_tables(spark, root))
+
+
+def top_guests_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_guests_by_spend(_tables(spark, root))
+
+
+def room_revenue_rank(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.room_revenue_rank(_tables(spark, root))
+
+
+def revenue_components_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_components_by_type(_tables(spark, root))
+
+
+def overstay_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.overstay_alerts(_tables(spark, root))
+
+
+def adr_revpar_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.adr_revpar_by_month(_tables(spark, root))
+
+
+def approx_bill_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_bill_quantiles(_tables(spark, root))
+
+
+def approx_distinct_guests_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_guests_by_month(_tables(spark, root))
+
+
+def occupancy_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.occupancy_by_day(_tables(spark, root))
+
+
+def occupancy_by_type_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.occupancy_by_type_month(_tables(spark, root))
+
+
+def refresh_room_status(spark: SparkSession, root: str) -> DataFrame:
+    """Room status from open stays, written as a new room snapshot."""
+    return _persist(spark, quality.refresh_room_status(_tables(spark, root)),
+                    "refresh_room_status", "room")
+
+
+def refresh_room_status_as_written(spark: SparkSession, root: str) -> DataFrame:
+    return quality.refresh_room_status(_tables(spark, root), as_written=True)
+
+
+def room_status_drift(spark: SparkSession, root: str) -> DataFrame:
+    return quality.room_status_drift(_tables(spark, root))
+
+
+def double_booked_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return quality.double_booked_rooms(_tables(spark, root))
+
+
+def misc_charge_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return quality.misc_charge_anomalies(_tables(spark, root))
+
+
+def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
+    return quality.overlapping_stays(_tables(spark, root))
+
+
+def guest_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return identity.guest_identity_clusters(_tables(spark, root))
