@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.operators import analytics, identity, quality, reports
+from stayledger.operators import analytics, constraints, identity, quality, reports
+from stayledger.plans import ingest
 from stayledger.session import run_folder
 from stayledger.sources.tables import load_tables, table_path, write_table
 
@@ -159,3 +160,45 @@ def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
 
 def guest_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.guest_identity_clusters(_tables(spark, root))
+
+
+def _raw_tables(spark: SparkSession, root: str):
+    return load_tables(spark, root, deduplicate=False)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.check_not_null(_raw_tables(spark, root))
+
+
+def check_rules(spark: SparkSession, root: str, room_digits: int = constraints.ROOM_DIGITS) -> DataFrame:
+    return constraints.check_rules(_raw_tables(spark, root), room_digits)
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.check_domains(_raw_tables(spark, root))
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.check_primary_keys(_raw_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return constraints.check_foreign_keys(_raw_tables(spark, root))
+
+
+def check_delete_restrict(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return constraints.check_delete_restrict(t, constraints.cancel_keys(t))
+
+
+def audit_hotel_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The violation report, written with the quarantined rows kept apart."""
+    out = run_folder(spark, "audit_hotel_tables")
+    report = constraints.audit(_raw_tables(spark, root))
+    write_table(report, f"{out}/violations")
+    ingest.nightly_snapshot_ingest(spark, root, f"{out}/split")
+    return spark.read.parquet(f"{out}/violations")
+
+
+def nightly_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.nightly_snapshot_ingest(spark, root, run_folder(spark, "nightly_snapshot_ingest"))
