@@ -1,12 +1,8 @@
 """Guest identity resolution: records linked through a shared email or phone.
 
-Connected components of the bipartite graph guest -- contact key, found by
-min-label propagation: each round, every key takes the smallest label of its
-guests and every guest the smallest label of its keys. Rounds repeat until no
-label changes; each round's labels are checkpointed into the shared folder
-to keep the lineage short. Every step is an aggregate or an equi-join, so a
-contact shared by a third of all guests is combined map-side (min is
-algebraic) and its join partition is split by adaptive skew handling.
+Connected components of the bipartite graph guest -- contact key (see
+:mod:`stayledger.operators.components`); a group's id is its smallest
+guest id.
 """
 
 from __future__ import annotations
@@ -14,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.components import component_labels
 from stayledger.sources.tables import Tables
 
 
@@ -29,27 +26,9 @@ def contact_edges(guest: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest guest id of each guest's component, for guests with an edge."""
-    labels = edges.select("guest_id").distinct().withColumn("label", F.col("guest_id"))
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, "guest_id").groupBy("contact")
-                   .agg(F.min("label").alias("key_label")))
-        new = (edges.join(key_min, "contact").groupBy("guest_id")
-               .agg(F.min("key_label").alias("candidate"))
-               .join(labels, "guest_id")
-               .select("guest_id", F.least("label", "candidate").alias("label"),
-                       (F.col("candidate") < F.col("label")).alias("changed")))
-        new = new.checkpoint()
-        if not new.where("changed").limit(1).count():
-            return new.drop("changed")
-        labels = new.drop("changed")
-    raise RuntimeError("label propagation did not converge")
-
-
 def guest_identity_clusters(t: Tables) -> DataFrame:
     """Guests in a group of two or more, with the group's smallest id and size."""
-    labels = connected_labels(contact_edges(t.guest))
+    labels = component_labels(contact_edges(t.guest), "guest_id", "contact")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
             .select("guest_id", F.col("label").alias("cluster_id"), "cluster_size"))

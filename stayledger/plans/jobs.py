@@ -9,9 +9,10 @@ from there, which also cuts the lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayledger.operators import analytics, constraints, identity, quality, reports
-from stayledger.plans import ingest
+from stayledger.operators import analytics, constraints, desk, identity, profiles, quality, replay, reports
+from stayledger.plans import ingest, runs
 from stayledger.session import run_folder
 from stayledger.sources.tables import load_tables, table_path, write_table
 
@@ -202,3 +203,125 @@ def audit_hotel_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def nightly_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.nightly_snapshot_ingest(spark, root, run_folder(spark, "nightly_snapshot_ingest"))
+
+
+def _profile_job(spark: SparkSession, root: str, job: str, actions: list[str] | None,
+                 outcomes, tables: tuple[str, ...]) -> DataFrame:
+    def body(out: str) -> None:
+        t = _tables(spark, root)
+        requests = t.profile_change
+        if actions:
+            requests = requests.where(F.col("action").isin(actions))
+        requests = requests.checkpoint()
+        result = profiles.apply_profile_changes(t, requests)
+        for name in tables:
+            write_table(getattr(result, name), table_path(out, name))
+        write_table(outcomes(requests, result), f"{out}/outcomes")
+
+    return spark.read.parquet(f"{runs.run_once(spark, job, root, body)}/outcomes")
+
+
+def insert_guests(spark: SparkSession, root: str) -> DataFrame:
+    """Validate guest inserts and append the valid ones with new ids."""
+    return _profile_job(spark, root, "insert_guests", ["insert_guest"],
+                        lambda r, res: profiles.insert_outcomes(res, "guest"), ("guest",))
+
+
+def insert_staff(spark: SparkSession, root: str) -> DataFrame:
+    return _profile_job(spark, root, "insert_staff", ["insert_staff"],
+                        lambda r, res: profiles.insert_outcomes(res, "staff"), ("staff",))
+
+
+def patch_guests(spark: SparkSession, root: str) -> DataFrame:
+    return _profile_job(spark, root, "patch_guests", ["patch_guest"],
+                        lambda r, res: profiles.patch_outcomes(r, res, "guest"), ("guest",))
+
+
+def patch_staff(spark: SparkSession, root: str) -> DataFrame:
+    return _profile_job(spark, root, "patch_staff", ["patch_staff"],
+                        lambda r, res: profiles.patch_outcomes(r, res, "staff"), ("staff",))
+
+
+def apply_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The whole profile log in seq order: new guest and staff tables and an
+    outcome per request."""
+    return _profile_job(spark, root, "apply_profile_changes", None,
+                        lambda r, res: res.outcomes, ("guest", "staff"))
+
+
+def _desk_log(t, ops: list[str] | None):
+    log = t.desk_command
+    return log.where(F.col("op").isin(ops)) if ops else log
+
+
+def apply_desk_commands(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the whole desk log in seq order; writes new booking, room and
+    room_service snapshots and the outcome table."""
+    def body(out: str) -> None:
+        t = _tables(spark, root)
+        result = replay.replay(t, _desk_log(t, None).checkpoint())
+        write_table(result.outcomes, f"{out}/outcomes")
+        for name in ("booking", "room", "room_service"):
+            write_table(getattr(result, name), table_path(out, name))
+
+    return spark.read.parquet(f"{runs.run_once(spark, 'apply_desk_commands', root, body)}/outcomes")
+
+
+def command_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Replayed desk commands counted by operation and outcome."""
+    return (apply_desk_commands(spark, root).groupBy("op", "status")
+            .agg(F.countDistinct("seq").alias("commands")))
+
+
+def _desk_batch(spark: SparkSession, root: str, job: str, op: str, apply, tables: tuple[str, ...]):
+    def body(out: str) -> None:
+        t = _tables(spark, root)
+        result = apply(t, _desk_log(t, [op]).checkpoint())
+        write_table(result.outcomes, f"{out}/outcomes")
+        for name in tables:
+            write_table(getattr(result.tables, name), table_path(out, name))
+
+    return spark.read.parquet(f"{runs.run_once(spark, job, root, body)}/outcomes")
+
+
+def check_out_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Close open stays, free rooms and return each bill."""
+    return _desk_batch(spark, root, "check_out_batch", "check_out", desk.check_out_batch,
+                       ("booking", "room"))
+
+
+def cancel_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return _desk_batch(spark, root, "cancel_bookings", "cancel", desk.cancel_bookings, ("booking", "room"))
+
+
+def provide_services(spark: SparkSession, root: str) -> DataFrame:
+    return _desk_batch(spark, root, "provide_services", "service", desk.provide_services, ("room_service",))
+
+
+def add_misc_charges(spark: SparkSession, root: str) -> DataFrame:
+    return _desk_batch(spark, root, "add_misc_charges", "misc", desk.add_misc_charges, ("booking",))
+
+
+def check_in_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Open stays in empty rooms, one check-in command at a time in seq order."""
+    def body(out: str) -> None:
+        t = _tables(spark, root)
+        log = _desk_log(t, ["check_in"]).checkpoint()
+        result = replay.replay(t, log)
+        outcomes = (result.outcomes.join(log.select("seq", "room_num"), "seq")
+                    .select("seq", "room_num", "booking_id", "status"))
+        write_table(outcomes, f"{out}/outcomes")
+        for name in ("booking", "room"):
+            write_table(getattr(result, name), table_path(out, name))
+
+    return spark.read.parquet(f"{runs.run_once(spark, 'check_in_batch', root, body)}/outcomes")
+
+
+def job_output(spark: SparkSession, job: str, root: str, name: str) -> DataFrame:
+    """A table written by the committed run of ``job`` over ``root``
+    (``outcomes`` or a snapshot table name)."""
+    attempt = runs.committed_attempt(spark, runs.job_folder(spark, job, root))
+    if attempt is None:
+        raise LookupError(f"{job} has no committed run over {root}")
+    path = f"{attempt}/{name}" if name == "outcomes" else table_path(attempt, name)
+    return spark.read.parquet(path)
