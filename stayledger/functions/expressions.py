@@ -14,6 +14,30 @@ from stayledger.sources.schemas import MONEY, TOTAL
 SECONDS_PER_DAY = 86400
 
 
+def ntz(value) -> Column:
+    """A wall-clock timestamp literal, free of any time zone.
+
+    Built from text, because a Python ``datetime`` literal would first be
+    read in the process time zone.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def event_time(c: str | Column) -> Column:
+    """A wall-clock time as the instant that reads the same in UTC, for
+    watermarks and windows (which need instants); windows then fall on
+    wall-clock boundaries in any session time zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col(c)))
+
+
+def wall_clock(c: str | Column) -> Column:
+    """Inverse of :func:`event_time`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(c)), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

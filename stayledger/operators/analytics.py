@@ -19,7 +19,7 @@ from stayledger.functions.expressions import (
     elapsed_days,
     elapsed_seconds,
     month_start,
-    type_key,
+    ntz,
 )
 from stayledger.operators.reports import billing_detail, counted_revenue, priced_rooms
 from stayledger.sources.schemas import TOTAL
@@ -29,7 +29,7 @@ DEFAULT_AS_OF = datetime.datetime(2026, 1, 1)
 
 
 def _ts(value: datetime.datetime):
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def staff_service_workload(t: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.functions.expressions import elapsed_seconds
+from stayledger.functions.expressions import elapsed_seconds, ntz
 from stayledger.operators.analytics import DEFAULT_AS_OF, stay_spans
 from stayledger.sources.tables import Tables
 
@@ -79,7 +79,7 @@ def overlapping_stays(t: Tables, as_of: datetime.datetime = DEFAULT_AS_OF,
     never by all stays of a room.
     """
     width = bucket_days * 86400
-    origin = F.lit(datetime.datetime(2000, 1, 1)).cast("timestamp_ntz")
+    origin = ntz(datetime.datetime(2000, 1, 1))
 
     def bucket(c):
         return F.floor(elapsed_seconds(origin, c) / F.lit(width)).cast("bigint")

@@ -15,6 +15,8 @@ from stayledger.operators import analytics, constraints, desk, identity, profile
 from stayledger.plans import ingest, runs
 from stayledger.session import run_folder
 from stayledger.sources.tables import load_tables, table_path, write_table
+from stayledger.streaming import desk as live
+from stayledger.streaming import profiles as live_profiles
 
 
 def _tables(spark: SparkSession, root: str):
@@ -325,3 +327,43 @@ def job_output(spark: SparkSession, job: str, root: str, name: str) -> DataFrame
         raise LookupError(f"{job} has no committed run over {root}")
     path = f"{attempt}/{name}" if name == "outcomes" else table_path(attempt, name)
     return spark.read.parquet(path)
+
+
+def _stream_folder(spark: SparkSession, job: str, root: str) -> str:
+    """A fixed folder per job and input, so that a rerun resumes from the
+    checkpoint instead of starting over."""
+    return runs.job_folder(spark, job, root)
+
+
+def stream_clean_commands(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_folder(spark, "stream_clean_commands", root)
+    live.stream_clean_commands(spark, table_path(root, "desk_command"), f"{base}/sink", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/sink")
+
+
+def stream_late_commands(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_folder(spark, "stream_late_commands", root)
+    live.stream_late_commands(spark, table_path(root, "desk_command"), f"{base}/sink", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/sink")
+
+
+def stream_service_totals_by_staff(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_folder(spark, "stream_service_totals_by_staff", root)
+    live.stream_service_totals_by_staff(spark, table_path(root, "desk_command"), f"{base}/sink",
+                                        f"{base}/checkpoint")
+    return live.current_service_totals(spark, f"{base}/sink")
+
+
+def stream_desk_commands(spark: SparkSession, root: str) -> DataFrame:
+    """The desk log applied in arrival order as a stream over the snapshot."""
+    base = _stream_folder(spark, "stream_desk_commands", root)
+    live.stream_desk_commands(spark, root, table_path(root, "desk_command"), f"{base}/out",
+                              f"{base}/checkpoint")
+    return live.live_outcomes(spark, f"{base}/out")
+
+
+def stream_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    base = _stream_folder(spark, "stream_profile_changes", root)
+    live_profiles.stream_profile_changes(spark, root, table_path(root, "profile_change"), f"{base}/out",
+                                         f"{base}/checkpoint")
+    return live.live_outcomes(spark, f"{base}/out")
