@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.operators import analytics, constraints, desk, identity, profiles, quality, replay, reports
+from stayledger.operators import (
+    analytics,
+    constraints,
+    desk,
+    forecast,
+    identity,
+    profiles,
+    quality,
+    replay,
+    reports,
+)
 from stayledger.plans import ingest, runs
 from stayledger.session import run_folder
 from stayledger.sources.tables import load_tables, table_path, write_table
@@ -367,3 +377,11 @@ def stream_profile_changes(spark: SparkSession, root: str) -> DataFrame:
     live_profiles.stream_profile_changes(spark, root, table_path(root, "profile_change"), f"{base}/out",
                                          f"{base}/checkpoint")
     return live.live_outcomes(spark, f"{base}/out")
+
+
+def occupancy_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.occupancy_forecast(_tables(spark, root))
+
+
+def stay_length_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.stay_length_prediction(_tables(spark, root))
