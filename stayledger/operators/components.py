@@ -20,6 +20,10 @@ def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 1
     component. ``node`` may be any orderable type, structs included."""
     edges = edges.select(node, link).distinct()
     labels = edges.select(node).distinct().withColumn("label", F.col(node))
+    # Usually no link joins two nodes; then every node is its own component.
+    shared = edges.groupBy(link).agg(F.min(node).alias("lo"), F.max(node).alias("hi"))
+    if not shared.where(F.col("lo") != F.col("hi")).limit(1).count():
+        return labels
     for _ in range(max_rounds):
         link_min = (edges.join(labels, node).groupBy(link)
                     .agg(F.min("label").alias("link_label")))

@@ -68,7 +68,11 @@ def check_out_batch(t: Tables, cmds: DataFrame) -> BatchResult:
     room = (t.room.join(touched, "room_num", "left")
             .select("room_num", "room_type", F.coalesce("_new", "room_status").alias("room_status")))
     new_tables = new_tables.with_(room=room)
-    bills = billing(new_tables)
+    # Bill only the stays closed here: restrict both facts before aggregating.
+    closed_ids = closing.select("booking_id")
+    bills = billing(new_tables.with_(
+        booking=booking.join(closed_ids, "booking_id", "left_semi"),
+        room_service=t.room_service.join(closed_ids, "booking_id", "left_semi")))
     outcomes = (checked.join(bills, "booking_id", "left")
                 .select("seq", "booking_id", "status",
                         *[F.when(F.col("status") == OK, F.col(c)).alias(c) for c in BILL_COLUMNS[1:]]))

@@ -376,8 +376,9 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
                  .select(F.col("grp.kind").alias("grp_kind"), F.col("grp.id").alias("grp_id"),
                          F.lit(ROOM_ROW).alias("row_kind"), "room_num", "room_status", "rate",
                          "open_untouched"))
+    touched_services = t.with_(room_service=t.room_service.join(named, "booking_id", "left_semi"))
     booking_part = (touched.join(booking_group, "booking_id")
-                    .join(service_totals(t), "booking_id", "left")
+                    .join(service_totals(touched_services), "booking_id", "left")
                     .join(rooms.select("room_num", "rate"), "room_num", "left")
                     .select(F.col("grp.kind").alias("grp_kind"), F.col("grp.id").alias("grp_id"),
                             F.lit(BOOKING_ROW).alias("row_kind"), "booking_id", "room_num", "guest_id",
