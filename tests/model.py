@@ -38,13 +38,18 @@ def _round_half_away(x):
 
 
 class Desk:
-    def __init__(self, root):
-        self.rate = {r["room_type"].lower(): r["daily_cost"] for r in _rows(root, "SELECT * FROM room_type")}
-        self.rooms = {r["room_num"]: dict(r) for r in _rows(root, "SELECT * FROM room")}
-        self.guests = {r["guest_id"] for r in _rows(root, "SELECT guest_id FROM guest")}
-        self.staff = {r["staff_id"]: r["position"] for r in _rows(root, "SELECT staff_id, position FROM staff")}
-        self.bookings = {r["booking_id"]: dict(r) for r in _rows(root, "SELECT DISTINCT * FROM booking")}
-        self.services = {r["service_id"]: dict(r) for r in _rows(root, "SELECT DISTINCT * FROM room_service")}
+    def __init__(self, root=None, data=None):
+        """State from the tables under ``root``, or from ``data``: a dict of
+        row-dict lists keyed by table name."""
+        if data is None:
+            data = {n: _rows(root, f"SELECT DISTINCT * FROM {n}")
+                    for n in ["room_type", "room", "guest", "staff", "booking", "room_service"]}
+        self.rate = {r["room_type"].lower(): r["daily_cost"] for r in data["room_type"]}
+        self.rooms = {r["room_num"]: dict(r) for r in data["room"]}
+        self.guests = {r["guest_id"] for r in data["guest"]}
+        self.staff = {r["staff_id"]: r["position"] for r in data["staff"]}
+        self.bookings = {r["booking_id"]: dict(r) for r in data["booking"]}
+        self.services = {r["service_id"]: dict(r) for r in data["room_service"]}
         self.next_service = max(self.services, default=0)
         self.svc_by_booking = {}
         for s in self.services.values():
