@@ -175,7 +175,7 @@ def overstay_alerts(t: Tables, as_of: datetime.datetime = DEFAULT_AS_OF,
                     limit_days: int = 7) -> DataFrame:
     """Open stays that have lasted longer than ``limit_days`` at ``as_of``."""
     cutoff = as_of - datetime.timedelta(days=limit_days)
-    open_long = t.booking.where(F.col("check_out").isNull() & (F.col("check_in") < _ts(cutoff)))
+    open_long = t.booking_where(F.col("check_out").isNull() & (F.col("check_in") < _ts(cutoff)))
     return (open_long.join(t.guest.select("guest_id", "fname", "lname"), "guest_id", "left")
             .select("booking_id", "room_num", "guest_id", "check_in", "fname", "lname",
                     elapsed_days("check_in", _ts(as_of)).alias("days_in_house")))

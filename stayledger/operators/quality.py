@@ -20,7 +20,7 @@ from stayledger.sources.tables import Tables
 
 def open_rooms(t: Tables) -> DataFrame:
     """Distinct room numbers holding an open stay (one shuffle on room_num)."""
-    return (t.booking.where(F.col("check_out").isNull() & F.col("room_num").isNotNull())
+    return (t.booking_where(F.col("check_out").isNull() & F.col("room_num").isNotNull())
             .select("room_num").distinct().withColumn("has_open", F.lit(True)))
 
 
@@ -51,7 +51,7 @@ def room_status_drift(t: Tables) -> DataFrame:
 
 def double_booked_rooms(t: Tables) -> DataFrame:
     """Rooms holding two or more open stays at once."""
-    return (t.booking.where(F.col("check_out").isNull() & F.col("room_num").isNotNull())
+    return (t.booking_where(F.col("check_out").isNull() & F.col("room_num").isNotNull())
             .groupBy("room_num")
             .agg(F.count(F.lit(1)).alias("open_bookings"),
                  F.min("check_in").alias("first_check_in"),
@@ -62,7 +62,7 @@ def double_booked_rooms(t: Tables) -> DataFrame:
 def misc_charge_anomalies(t: Tables) -> DataFrame:
     """Stays whose miscellaneous charges are NULL or negative."""
     m = F.col("misc_charges")
-    return (t.booking.where(m.isNull() | (m < 0))
+    return (t.booking_where(m.isNull() | (m < 0))
             .select("booking_id", "misc_charges",
                     F.col("check_out").isNull().alias("is_open"),
                     F.when(m.isNull(), F.lit("null")).otherwise(F.lit("negative")).alias("issue")))

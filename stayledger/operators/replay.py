@@ -365,7 +365,7 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
     ])
 
     # State rows: every room that is a node of a component, and every touched booking.
-    open_untouched = (t.booking.where(F.col("check_out").isNull() & F.col("room_num").isNotNull())
+    open_untouched = (t.booking_where(F.col("check_out").isNull() & F.col("room_num").isNotNull())
                       .join(named, "booking_id", "left_anti")
                       .groupBy("room_num").agg(F.count(F.lit(1)).alias("open_untouched")))
     room_nodes = node_group.where(F.col("_n.kind") == 0).select(F.col("_n.id").alias("room_num"), "grp")

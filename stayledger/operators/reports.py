@@ -171,7 +171,7 @@ def billed_days_report(t: Tables) -> DataFrame:
 def in_house_guests(t: Tables) -> DataFrame:
     """Open stays with guest name and the charges run up so far."""
     guests = t.guest.select("guest_id", "fname", "lname")
-    return (t.booking.where(F.col("check_out").isNull())
+    return (t.booking_where(F.col("check_out").isNull())
             .join(service_totals(t), "booking_id", "left")
             .join(guests, "guest_id", "left")
             .select("booking_id", "room_num", "guest_id", "check_in", "fname", "lname",

@@ -52,12 +52,27 @@ class Tables:
     room_service: DataFrame
     desk_command: DataFrame | None = None
     profile_change: DataFrame | None = None
+    raw_booking: DataFrame | None = None
 
     def with_(self, **changes) -> "Tables":
+        if "booking" in changes and "raw_booking" not in changes:
+            changes["raw_booking"] = None
         return replace(self, **changes)
 
     def names(self) -> list[str]:
-        return [f.name for f in fields(self) if getattr(self, f.name) is not None]
+        return [f.name for f in fields(self)
+                if not f.name.startswith("raw_") and getattr(self, f.name) is not None]
+
+    def booking_where(self, condition) -> DataFrame:
+        """Bookings meeting a row condition, repeated rows once.
+
+        Repeats are whole copies, so filtering before de-duplication gives
+        the same rows; done in that order, a selective condition (open stays,
+        say) reaches the Parquet scan and only matching rows are shuffled.
+        """
+        if self.raw_booking is not None:
+            return self.raw_booking.where(condition).dropDuplicates([KEYS["booking"]])
+        return self.booking.where(condition)
 
     def deduplicated(self) -> "Tables":
         """Drop exact repeated rows.
@@ -67,7 +82,7 @@ class Tables:
         partitioned on that key for the joins that follow. The dimensions
         hold each key once and are passed through.
         """
-        out = {}
+        out = {"raw_booking": self.booking}
         for name in ("booking", "room_service", "desk_command", "profile_change"):
             df = getattr(self, name)
             out[name] = None if df is None else df.dropDuplicates([KEYS[name]])
