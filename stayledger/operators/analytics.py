@@ -21,7 +21,8 @@ from stayledger.functions.expressions import (
     month_start,
     ntz,
 )
-from stayledger.operators.reports import billing_detail, counted_revenue, priced_rooms
+from stayledger.functions.joins import broadcast_if
+from stayledger.operators.reports import billing_detail, counted_revenue, priced_rooms, small_rate_card
 from stayledger.sources.schemas import TOTAL
 from stayledger.sources.tables import Tables
 
@@ -122,8 +123,9 @@ def monthly_revenue_trend(t: Tables) -> DataFrame:
                .agg(F.sum("total_charges").alias("revenue")))
     months = (monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
               .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")))
-    # The month table has one row per calendar month, so an unpartitioned
-    # running window over it is tiny.
+    # Both month tables have one row per calendar month between the first and
+    # last check-out, a bound set by the calendar rather than the row count, so
+    # the broadcast and the unpartitioned running window over them are small.
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (months.join(F.broadcast(monthly), "month", "left")
             .select("month", coalesce_zero("revenue").alias("revenue"))
@@ -159,7 +161,7 @@ def revenue_components_by_type(t: Tables) -> DataFrame:
                   F.sum("room_service_charges").alias("s"),
                   F.sum("misc_charges").alias("m")))
     out = (t.room_type.select(F.col("room_type").alias("rate_type"))
-           .join(F.broadcast(parts), "rate_type", "left")
+           .join(broadcast_if(parts, small_rate_card(t)), "rate_type", "left")
            .select(F.col("rate_type").alias("room_type"),
                    coalesce_zero("r").alias("room_revenue"),
                    coalesce_zero("s").alias("service_revenue"),

@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.expressions import billed_days
+from stayledger.functions.joins import broadcast_if
 from stayledger.operators.analytics import DEFAULT_AS_OF, occupancy_by_day
-from stayledger.operators.reports import priced_rooms
+from stayledger.operators.reports import priced_rooms, small_rate_card
 from stayledger.sources.tables import Tables
 
 
@@ -52,6 +53,7 @@ def occupancy_forecast(t: Tables, as_of: datetime.datetime = DEFAULT_AS_OF,
                .withColumn("mean", F.lit(level) * (1 + (factor - 1) * n / (n + F.lit(weekday_prior)))))
     days = (t.room.sparkSession.range(horizon_days)
             .select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("forecast_date")))
+    # The profile has at most seven rows, one per weekday.
     return (days.withColumn("weekday", F.dayofweek("forecast_date"))
             .join(F.broadcast(profile), "weekday", "left")
             .select("forecast_date",
@@ -106,7 +108,7 @@ def predict_stay_length(t: Tables, stays: DataFrame, model) -> DataFrame:
     by_guest, by_type, overall, k = model
     scored = (_stays_with_type(t, stays)
               .join(by_guest, "guest_id", "left")
-              .join(F.broadcast(by_type), "rate_type", "left"))
+              .join(broadcast_if(by_type, small_rate_card(t)), "rate_type", "left"))
     base = F.coalesce(F.col("type_mean"), F.lit(overall).cast("double"))
     n = F.coalesce("guest_stays", F.lit(0))
     if k == float("inf"):

@@ -1,11 +1,13 @@
 """Reservation lists, bills, room lists and revenue reports.
 
 Every function takes a :class:`~stayledger.sources.tables.Tables` bundle of
-de-duplicated tables and returns a lazy DataFrame. The rate card is a fixed,
-tiny table and is always broadcast; the room table grows with the data and is
-left to adaptive execution, which broadcasts it only when its measured size
-is under ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise
-plans a sort-merge join.
+de-duplicated tables and returns a lazy DataFrame. The rate card, and any
+aggregate keyed by its entries, is broadcast once a bounded count has shown
+the card to be small; above that bound it is joined by shuffle. The room
+table grows with the data and is left to adaptive execution, which
+broadcasts it only when its measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise plans a
+sort-merge join.
 """
 
 from __future__ import annotations
@@ -19,19 +21,26 @@ from stayledger.functions.expressions import (
     money,
     type_key,
 )
+from stayledger.functions.joins import broadcast_if, fits
 from stayledger.sources.tables import Tables
 
 BILL_COLUMNS = ["booking_id", "room_charges", "room_service_charges",
                 "misc_charges", "total_charges"]
 
 
+def small_rate_card(t: Tables) -> bool:
+    """Whether the rate card is small enough to broadcast, and with it any
+    aggregate that has one row per card entry."""
+    return fits(t.room_type)
+
+
 def rate_card(t: Tables) -> DataFrame:
-    """The rate card keyed by lower-cased type name, marked for broadcast."""
-    return F.broadcast(t.room_type.select(
+    """The rate card keyed by lower-cased type name, broadcast when small."""
+    return broadcast_if(t.room_type.select(
         type_key("room_type").alias("type_key"),
         F.col("room_type").alias("rate_type"),
         "daily_cost",
-    ))
+    ), small_rate_card(t))
 
 
 def priced_rooms(t: Tables) -> DataFrame:
@@ -118,7 +127,7 @@ def revenue_by_type(t: Tables) -> DataFrame:
     sums = (counted_revenue(t).groupBy("rate_type")
             .agg(F.sum("total_charges").alias("revenue")))
     return (t.room_type.select(F.col("room_type").alias("rate_type"))
-            .join(F.broadcast(sums), "rate_type", "left")
+            .join(broadcast_if(sums, small_rate_card(t)), "rate_type", "left")
             .select(F.col("rate_type").alias("room_type"),
                     coalesce_zero("revenue").alias("revenue")))
 

@@ -57,3 +57,37 @@ def test_billing_prunes_columns_and_broadcasts_the_rate_card(spark, tiny):
 def test_room_list_pushes_its_filter_to_the_scan(spark, tiny):
     text = plan_text(reports.occupied_rooms(load_tables(spark, tiny)))
     assert "PushedFilters: [IsNotNull(room_status), EqualTo(room_status,true)" in text
+
+
+@contextlib.contextmanager
+def no_automatic_broadcast(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rate_card_is_broadcast_only_under_its_bound(spark, tiny, monkeypatch):
+    from stayledger.functions import joins
+
+    with no_automatic_broadcast(spark):
+        small = plan_text(reports.empty_rooms(load_tables(spark, tiny)))
+        assert "BroadcastExchange" in small and "SortMergeJoin" not in small
+        # A card over the bound is joined by shuffle, and the rows are the same.
+        monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+        t = load_tables(spark, tiny)
+        large = plan_text(reports.empty_rooms(t))
+        assert "BroadcastExchange" not in large and "SortMergeJoin" in large
+        shuffled = reports.empty_rooms(t).collect()
+        monkeypatch.undo()
+        assert shuffled == reports.empty_rooms(load_tables(spark, tiny)).collect()
+
+
+def test_size_check_stops_early_and_remembers(spark):
+    from stayledger.functions import joins
+
+    df = spark.range(10)
+    assert joins.fits(df, 10) and not joins.fits(df, 9)
+    assert joins.fits(spark.range(0), 0)
