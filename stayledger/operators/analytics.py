@@ -66,6 +66,32 @@ def top_service_descriptions(t: Tables, k: int = 10) -> DataFrame:
             .select("description", "services", coalesce_zero("total_cost").alias("total_cost")))
 
 
+def service_mix_by_position(t: Tables) -> DataFrame:
+    """Service counts and revenue per staff position and kind of service.
+
+    Positions are compared ignoring case and outer spaces, as descriptions
+    are. ``staff_status`` says whether the service was given by a current
+    member (``active``), a former one (position NULL, ``former``) or a staff
+    id the staff table does not hold (``unknown``, NULL ids included).
+    Services are first summed per staff id and description, so a hot staff
+    account is combined map-side before the staff join, and the second
+    aggregate runs over those partial rows only.
+    """
+    per_staff = (t.room_service
+                 .groupBy("staff_id", normalized_description().alias("description"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum("service_cost").alias("cost")))
+    staff = t.staff.select("staff_id", normalized_description("position").alias("position"),
+                           F.lit(True).alias("known"))
+    status = (F.when(F.col("known").isNull(), F.lit("unknown"))
+              .when(F.col("position").isNull(), F.lit("former"))
+              .otherwise(F.lit("active")))
+    return (per_staff.join(staff, "staff_id", "left")
+            .groupBy(status.alias("staff_status"), "position", "description")
+            .agg(F.sum("n").cast("bigint").alias("services"),
+                 F.countDistinct("staff_id").alias("staff_members"),
+                 coalesce_zero(F.sum("cost")).alias("service_revenue")))
+
+
 def daily_arrivals_departures(t: Tables) -> DataFrame:
     """Check-ins and check-outs per calendar day, in one pass and one shuffle."""
     moves = t.booking.select(F.explode(F.array(
@@ -322,6 +348,19 @@ FROM (SELECT DISTINCT * FROM room_service)
 GROUP BY 1 ORDER BY services DESC, description LIMIT 10
 """
 
+SERVICE_MIX_BY_POSITION_SQL = """
+WITH s AS (SELECT DISTINCT * FROM room_service),
+st AS (SELECT staff_id, lower(regexp_replace(position, '^\\s+|\\s+$', '', 'g')) AS position FROM staff)
+SELECT CASE WHEN NOT EXISTS (SELECT 1 FROM staff x WHERE x.staff_id = s.staff_id) THEN 'unknown'
+            WHEN st.position IS NULL THEN 'former' ELSE 'active' END AS staff_status,
+       st.position,
+       lower(regexp_replace(s.description, '^\\s+|\\s+$', '', 'g')) AS description,
+       count(*) AS services, count(DISTINCT s.staff_id) AS staff_members,
+       CAST(coalesce(sum(s.service_cost), 0) AS DECIMAL(18,2)) AS service_revenue
+FROM s LEFT JOIN st ON st.staff_id = s.staff_id
+GROUP BY 1, 2, 3
+"""
+
 DAILY_ARRIVALS_DEPARTURES_SQL = """
 WITH b AS (SELECT DISTINCT * FROM booking),
 d AS (SELECT CAST(check_in AS DATE) AS stay_date FROM b

@@ -175,6 +175,14 @@ def guest_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return identity.guest_identity_clusters(_tables(spark, root))
 
 
+def guest_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    return identity.guest_lifetime_value(_tables(spark, root))
+
+
+def service_mix_by_position(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.service_mix_by_position(_tables(spark, root))
+
+
 def _raw_tables(spark: SparkSession, root: str):
     return load_tables(spark, root, deduplicate=False)
 

@@ -1,3 +1,4 @@
+import decimal
 import math
 
 import duckdb
@@ -9,6 +10,7 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (jobs.staff_service_workload, analytics.STAFF_SERVICE_WORKLOAD_SQL),
+    (jobs.service_mix_by_position, analytics.SERVICE_MIX_BY_POSITION_SQL),
     (jobs.top_service_descriptions, analytics.TOP_SERVICE_DESCRIPTIONS_SQL),
     (jobs.daily_arrivals_departures, analytics.DAILY_ARRIVALS_DEPARTURES_SQL),
     (jobs.repeat_guests, analytics.REPEAT_GUESTS_SQL),
@@ -66,7 +68,8 @@ def test_distinct_guests_within_five_percent(spark, sf001):
         assert abs(got[month] - n) <= 0.05 * n, (month, got[month], n)
 
 
-def _clusters_by_union_find(root):
+def _cluster_of(root):
+    """Guest id -> smallest guest id of its group, by sequential union-find."""
     rows = duck(root, "SELECT guest_id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), phone FROM guest")
     parent = {g: g for g, _, _ in rows}
 
@@ -84,9 +87,13 @@ def _clusters_by_union_find(root):
                 parent[max(a, b)] = min(a, b)
             else:
                 first[key] = g
+    return {g: find(g) for g, _, _ in rows}
+
+
+def _clusters_by_union_find(root):
     groups = {}
-    for g, _, _ in rows:
-        groups.setdefault(find(g), []).append(g)
+    for g, c in _cluster_of(root).items():
+        groups.setdefault(c, []).append(g)
     out = set()
     for members in groups.values():
         if len(members) >= 2:
@@ -100,3 +107,34 @@ def test_identity_clusters_match_union_find(spark, request, scale):
     root = request.getfixturevalue(scale)
     got = {tuple(r) for r in jobs.guest_identity_clusters(spark, root).collect()}
     assert got == _clusters_by_union_find(root)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_lifetime_value_matches_brute_force(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    cluster = _cluster_of(root)
+    want = {}
+    for g, c in cluster.items():
+        w = want.setdefault(c, {"records": 0, "stays": 0, "open": 0, "billed": 0,
+                                "revenue": decimal.Decimal("0.00"), "first": None, "last": None})
+        w["records"] += 1
+    for g, check_in, check_out in duck(root, "SELECT guest_id, check_in, check_out "
+                                             "FROM (SELECT DISTINCT * FROM booking)"):
+        if g not in cluster:
+            continue
+        w = want[cluster[g]]
+        w["stays"] += 1
+        w["open"] += check_out is None
+        w["first"] = check_in if w["first"] is None else min(w["first"], check_in)
+        w["last"] = check_in if w["last"] is None else max(w["last"], check_in)
+    for g, total in duck(root, analytics._BILL + "SELECT guest_id, total_charges FROM counted"):
+        want[cluster[g]]["billed"] += 1
+        want[cluster[g]]["revenue"] += total
+    got = {r.cluster_id: r for r in jobs.guest_lifetime_value(spark, root).collect()}
+    assert set(got) == set(want)
+    for c, w in want.items():
+        r = got[c]
+        assert (r.guest_records, r.stays, r.open_stays, r.billed_stays) == (
+            w["records"], w["stays"], w["open"], w["billed"]), c
+        assert r.revenue == w["revenue"].quantize(decimal.Decimal("0.01")), c
+        assert (r.first_check_in, r.last_check_in) == (w["first"], w["last"]), c
