@@ -22,6 +22,7 @@ from stayledger.functions.expressions import (
     ntz,
 )
 from stayledger.functions.joins import broadcast_if
+from stayledger.operators.replay import OK
 from stayledger.operators.reports import billing_detail, counted_revenue, priced_rooms, small_rate_card
 from stayledger.sources.schemas import TOTAL
 from stayledger.sources.tables import Tables
@@ -92,6 +93,32 @@ def service_mix_by_position(t: Tables) -> DataFrame:
                  coalesce_zero(F.sum("cost")).alias("service_revenue")))
 
 
+def cancellation_rate_by_type(t: Tables, log: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Accepted check-ins per rate-card type and the share later cancelled.
+
+    ``outcomes`` is the replay's outcome table for the desk ``log``. A
+    check-in counts when it was accepted; it counts as cancelled when an
+    accepted cancel names the booking it opened. Cancels of stays that were
+    already in the snapshot are left out, since their check-in is not in the
+    log. Every rate-card type gets a row; its rate is NULL without check-ins.
+    """
+    accepted = F.col("status") == F.lit(OK)
+    opened = (outcomes.where((F.col("op") == "check_in") & accepted).select("seq", "booking_id")
+              .join(log.select("seq", "room_num"), "seq"))
+    cancelled = (outcomes.where((F.col("op") == "cancel") & accepted)
+                 .select("booking_id").distinct().withColumn("cancelled", F.lit(1)))
+    per_type = (opened.join(priced_rooms(t).select("room_num", "rate_type"), "room_num")
+                .join(cancelled, "booking_id", "left")
+                .groupBy("rate_type")
+                .agg(F.count(F.lit(1)).alias("n"), F.count("cancelled").alias("c")))
+    n = F.coalesce("n", F.lit(0)).cast("bigint")
+    c = F.coalesce("c", F.lit(0)).cast("bigint")
+    return (t.room_type.select(F.col("room_type").alias("rate_type"))
+            .join(broadcast_if(per_type, small_rate_card(t)), "rate_type", "left")
+            .select(F.col("rate_type").alias("room_type"), n.alias("check_ins"), c.alias("cancelled"),
+                    F.when(n > 0, c / n).alias("cancellation_rate")))
+
+
 def daily_arrivals_departures(t: Tables) -> DataFrame:
     """Check-ins and check-outs per calendar day, in one pass and one shuffle."""
     moves = t.booking.select(F.explode(F.array(

@@ -293,6 +293,13 @@ def command_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.countDistinct("seq").alias("commands")))
 
 
+def cancellation_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the desk log's accepted check-ins per rate-card type that an
+    accepted cancel later removed, from the replay's outcomes."""
+    t = _tables(spark, root)
+    return analytics.cancellation_rate_by_type(t, t.desk_command, apply_desk_commands(spark, root))
+
+
 def _desk_batch(spark: SparkSession, root: str, job: str, op: str, apply, tables: tuple[str, ...]):
     def body(out: str) -> None:
         t = _tables(spark, root)

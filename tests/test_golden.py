@@ -255,3 +255,29 @@ def test_overstay_and_occupancy(demo):
     assert alerts == {2: 14, 4: 14, 6: 14}
     day = {r.stay_date: r.occupied_rooms for r in analytics.occupancy_by_day(after, as_of).collect()}
     assert day[datetime.date(2026, 1, 5)] == 8 and day[datetime.date(2026, 1, 19)] == 3
+
+
+def test_demo_cancellation_rate(spark, demo):
+    t, result, _ = demo
+    log = _commands(spark, _demo_log())
+    got = {r.room_type: tuple(r)[1:] for r in analytics.cancellation_rate_by_type(t, log, result.outcomes).collect()}
+    # Check-ins 10 (suite, room 5005) and 9 (standard, room 1001) are cancelled.
+    assert got == {"suite": (2, 1, 0.5), "standard": (5, 1, 0.2), "deluxe": (2, 0, 0.0),
+                   "premium": (1, 0, 0.0)}
+
+
+def test_cancellation_rate_ignores_rejected_commands(spark):
+    t = _seed(spark)
+    log = _commands(spark, [
+        ("check_in", 1005, 1, 1, None, None, None),
+        ("check_in", 1005, 2, 5, None, None, None),  # room already taken
+        ("check_in", 1004, 99, 6, None, None, None),  # no such guest
+        ("cancel", None, None, 77, None, None, None),  # no such booking
+        ("check_in", 1001, 3, 2, None, None, None),
+        ("cancel", None, None, 2, None, None, None),
+        ("cancel", None, None, 2, None, None, None),  # already cancelled
+    ])
+    outcomes = replay.replay(t, log).outcomes
+    got = {r.room_type: tuple(r)[1:] for r in analytics.cancellation_rate_by_type(t, log, outcomes).collect()}
+    assert got == {"suite": (1, 0, 0.0), "standard": (1, 1, 1.0), "deluxe": (0, 0, None),
+                   "premium": (0, 0, None)}
