@@ -1,12 +1,28 @@
-"""Connected components by min-label propagation over an edge list.
+"""Connected components by alternating large-star and small-star steps.
 
 ``edges`` links nodes through shared link values (a bipartite graph node --
-link). Each round, every link takes the smallest label among its nodes and
-every node the smallest label among its links; rounds repeat until no label
-falls. Each round is checkpointed into the shared folder, which keeps the
-lineage short. Every step is an aggregate or an equi-join: a link shared by
-a third of all nodes is combined map-side (min is algebraic) and its join
-partition is split by adaptive skew handling.
+link). Each link is first turned into a star on its smallest node, so a link
+shared by n nodes gives n - 1 pairs, never all pairs. The pairs are kept as
+undirected edges ``(hi, lo)`` with ``hi > lo`` and rewritten by the two steps
+of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014):
+
+* large-star: every node hands each larger neighbour over to the smallest
+  node of its own neighbourhood;
+* small-star: every node moves itself and its smaller neighbours onto the
+  smallest of them.
+
+Both keep the components and finish in O(log^2 n) rounds, each of them a
+grouped minimum, an equi-join and a distinct. The loop ends when the edges
+form stars: no node is both a centre and a leaf, and every leaf has one
+centre, which is then the smallest node of its component. A node of huge
+degree is combined map-side (min is algebraic) and its join partition is
+split by adaptive skew handling.
+
+Each round is written as a Parquet table in the shared folder and read back,
+which keeps the next round's lineage to one scan and lets a lost executor's
+work be re-read instead of recomputed. (A checkpoint would also cut the
+lineage, but the plan it returns still holds the plan it came from, so over
+many rounds that hidden history and the planning time grow geometrically.)
 """
 
 from __future__ import annotations
@@ -14,26 +30,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.session import run_folder
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    # m(u): smallest of u and its neighbours; only smaller ones can win.
+    low = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    return (e.join(low, F.col("lo") == F.col("u"), "left")
+            .select("hi", F.coalesce("m", "lo").alias("lo"))
+            .distinct())
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    low = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    leaves = (e.join(low, F.col("hi") == F.col("u"))
+              .where(F.col("lo") != F.col("m"))
+              .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return leaves.unionByName(low.select(F.col("u").alias("hi"), F.col("m").alias("lo"))).distinct()
+
+
+def _is_star_forest(e: DataFrame) -> bool:
+    centre_is_leaf = e.join(e.select(F.col("hi").alias("lo")), "lo", "left_semi")
+    two_centres = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return not (centre_is_leaf.limit(1).count() or two_centres.limit(1).count())
+
 
 def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 1000) -> DataFrame:
     """(node, label) for every node of ``edges``: label = smallest node of its
     component. ``node`` may be any orderable type, structs included."""
+    spark = edges.sparkSession
     edges = edges.select(node, link).distinct()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
+    nodes = edges.select(node).distinct()
+    hub = edges.groupBy(link).agg(F.min(node).alias("_hub"))
+    pairs = (edges.join(hub, link).where(F.col(node) != F.col("_hub"))
+             .select(F.col(node).alias("hi"), F.col("_hub").alias("lo")).distinct())
     # Usually no link joins two nodes; then every node is its own component.
-    shared = edges.groupBy(link).agg(F.min(node).alias("lo"), F.max(node).alias("hi"))
-    if not shared.where(F.col("lo") != F.col("hi")).limit(1).count():
-        return labels
-    for _ in range(max_rounds):
-        link_min = (edges.join(labels, node).groupBy(link)
-                    .agg(F.min("label").alias("link_label")))
-        new = (edges.join(link_min, link).groupBy(node)
-               .agg(F.min("link_label").alias("candidate"))
-               .join(labels, node)
-               .select(node, F.least("label", "candidate").alias("label"),
-                       (F.col("candidate") < F.col("label")).alias("changed")))
-        new = new.checkpoint()
-        if not new.where("changed").limit(1).count():
-            return new.drop("changed")
-        labels = new.drop("changed")
-    raise RuntimeError("label propagation did not converge")
+    if not pairs.limit(1).count():
+        return nodes.withColumn("label", F.col(node))
+    folder = run_folder(spark, "components")
+    for round_no in range(max_rounds):
+        path = f"{folder}/round-{round_no}"
+        _small_star(_large_star(pairs)).write.parquet(path)
+        pairs = spark.read.parquet(path)
+        if _is_star_forest(pairs):
+            centre = pairs.select(F.col("hi").alias(node), F.col("lo").alias("_centre"))
+            return (nodes.join(centre, node, "left")
+                    .select(node, F.coalesce("_centre", node).alias("label")))
+    raise RuntimeError("connected components did not converge")
