@@ -50,9 +50,14 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    centre_is_leaf = e.join(e.select(F.col("hi").alias("lo")), "lo", "left_semi")
-    two_centres = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return not (centre_is_leaf.limit(1).count() or two_centres.limit(1).count())
+    """No node is both a centre and a leaf, and no leaf has two centres: one
+    aggregate over both ends of every edge."""
+    ends = F.explode(F.array(F.struct(F.col("hi").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")),
+                             F.struct(F.col("lo").alias("v"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))))
+    per_node = (e.select(ends.alias("x")).select("x.*").groupBy("v")
+                .agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre")))
+    bad = per_node.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    return not bad.limit(1).count()
 
 
 def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 1000) -> DataFrame:
@@ -61,19 +66,23 @@ def component_labels(edges: DataFrame, node: str, link: str, max_rounds: int = 1
     spark = edges.sparkSession
     edges = edges.select(node, link).distinct()
     nodes = edges.select(node).distinct()
-    hub = edges.groupBy(link).agg(F.min(node).alias("_hub"))
-    pairs = (edges.join(hub, link).where(F.col(node) != F.col("_hub"))
-             .select(F.col(node).alias("hi"), F.col("_hub").alias("lo")).distinct())
+    hub = edges.groupBy(link).agg(F.min(node).alias("_hub"), F.max(node).alias("_top"))
+    shared = hub.where(F.col("_hub") != F.col("_top")).select(link, "_hub")
     # Usually no link joins two nodes; then every node is its own component.
-    if not pairs.limit(1).count():
+    if not shared.limit(1).count():
         return nodes.withColumn("label", F.col(node))
     folder = run_folder(spark, "components")
-    for round_no in range(max_rounds):
+    pairs = (edges.join(shared, link).where(F.col(node) != F.col("_hub"))
+             .select(F.col(node).alias("hi"), F.col("_hub").alias("lo")).distinct())
+    pairs.write.parquet(f"{folder}/stars")
+    pairs = spark.read.parquet(f"{folder}/stars")
+    round_no = 0
+    while not _is_star_forest(pairs):
+        if round_no == max_rounds:
+            raise RuntimeError("connected components did not converge")
         path = f"{folder}/round-{round_no}"
         _small_star(_large_star(pairs)).write.parquet(path)
         pairs = spark.read.parquet(path)
-        if _is_star_forest(pairs):
-            centre = pairs.select(F.col("hi").alias(node), F.col("lo").alias("_centre"))
-            return (nodes.join(centre, node, "left")
-                    .select(node, F.coalesce("_centre", node).alias("label")))
-    raise RuntimeError("connected components did not converge")
+        round_no += 1
+    centre = pairs.select(F.col("hi").alias(node), F.col("lo").alias("_centre"))
+    return nodes.join(centre, node, "left").select(node, F.coalesce("_centre", node).alias("label"))
