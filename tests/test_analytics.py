@@ -138,3 +138,30 @@ def test_lifetime_value_matches_brute_force(spark, request, scale):
             w["records"], w["stays"], w["open"], w["billed"]), c
         assert r.revenue == w["revenue"].quantize(decimal.Decimal("0.01")), c
         assert (r.first_check_in, r.last_check_in) == (w["first"], w["last"]), c
+
+
+def test_cancellation_rate_matches_brute_force(spark, odd):
+    from stayledger.operators import replay
+    from stayledger.sources.tables import load_tables
+
+    t = load_tables(spark, odd)
+    outcomes = replay.replay(t, t.desk_command).outcomes.collect()
+    room_of = {r.seq: r.room_num for r in t.desk_command.select("seq", "room_num").collect()}
+    card = {r.room_type.lower(): r.room_type for r in t.room_type.collect()}
+    type_of = {r.room_num: card.get((r.room_type or "").lower())
+               for r in t.room.collect() if r.room_type is not None}
+    cancelled = {o.booking_id for o in outcomes if o.op == "cancel" and o.status == "OK"}
+    want = {name: [0, 0] for name in card.values()}
+    for o in outcomes:
+        if o.op == "check_in" and o.status == "OK":
+            name = type_of.get(room_of[o.seq])
+            if name is not None:
+                want[name][0] += 1
+                want[name][1] += o.booking_id in cancelled
+    got = {r.room_type: r for r in analytics.cancellation_rate_by_type(
+        t, t.desk_command, replay.replay(t, t.desk_command).outcomes).collect()}
+    assert set(got) == set(want)
+    for name, (n, c) in want.items():
+        r = got[name]
+        assert (r.check_ins, r.cancelled) == (n, c), name
+        assert r.cancellation_rate == (c / n if n else None), name
