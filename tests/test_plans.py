@@ -19,6 +19,7 @@ BUILDERS = {
     "occupancy_by_type_month": analytics.occupancy_by_type_month,
     "top_guests_by_spend": analytics.top_guests_by_spend,
     "room_revenue_rank": analytics.room_revenue_rank,
+    "service_mix_by_position": analytics.service_mix_by_position,
     "monthly_revenue_trend": analytics.monthly_revenue_trend,
     "overlapping_stays": quality.overlapping_stays,
     "room_status_drift": quality.room_status_drift,
