@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayledger.llm import bpe, exact, packing, quality, sharding, urls
+from stayledger.llm import bpe, exact, packing, pages, quality, sharding, urls
 from stayledger.llm.shared import table, written
 
 SEQUENCE_TOKENS = 2048
@@ -78,3 +78,8 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
                                                   F.crc32(text.cast("binary")).alias("text_crc32"))
     return (sharding.shard_rows(rows, SHARDS, ["doc_id", "size", "text_crc32"])
             .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page and its number of characters."""
+    return pages.extract_text(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
