@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayledger.llm import bpe, exact, packing, pages, quality, sharding, urls
+from stayledger.llm import bpe, exact, packing, pages, quality, sharding, urls, vectors
 from stayledger.llm.shared import table, written
 
 SEQUENCE_TOKENS = 2048
@@ -83,3 +83,8 @@ def shuffled_shards(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page and its number of characters."""
     return pages.extract_text(table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links, component and survivor of every embedding at a cosine of 0.9."""
+    return vectors.link_vectors(table(spark, root, "embeddings"), 0.9)
