@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayledger.llm import bpe, exact, packing, pages, quality, sharding, urls, vectors
+from stayledger.llm import bpe, exact, packing, pages, quality, sharding, similar, urls, vectors
 from stayledger.llm.shared import table, written
 
 SEQUENCE_TOKENS = 2048
@@ -88,3 +88,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links, component and survivor of every embedding at a cosine of 0.9."""
     return vectors.link_vectors(table(spark, root, "embeddings"), 0.9)
+
+
+def near_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return similar.link_documents(table(spark, root, "documents"), n=3, percent=90)
