@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import os
 from hashlib import sha256
+from itertools import compress
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayledger.llm import bpe, exact, packing, pages, quality, sharding, similar, urls, vectors
+from stayledger.llm import bpe, exact, packing, pages, passages, quality, sharding, similar, urls, vectors
 from stayledger.llm.shared import table, written
+from stayledger.llm.words import split_words
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
@@ -93,3 +96,21 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     return similar.link_documents(table(spark, root, "documents"), n=3, percent=90)
+
+
+def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many of them lie in passages of 50 words
+    that an earlier document has, and a digest of the others."""
+
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for text, spans in zip(batch.column(1), batch.column(2).to_pylist(), strict=True):
+                words = split_words(text.as_py())
+                gone = passages.covered(len(words), spans)
+                kept = list(compress(words, ~gone)) if spans else words
+                rows.append((len(words), len(words) - len(kept), sha256(b" ".join(kept)).hexdigest()))
+            yield pa.record_batch([batch.column(0), *(pa.array(c) for c in zip(*rows, strict=True))], names=["doc_id", "n_words", "n_removed", "kept_sha256"])
+
+    docs = passages.with_spans(table(spark, root, "documents").select("doc_id", "text"), 50)
+    return docs.select("doc_id", "text", "spans").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
