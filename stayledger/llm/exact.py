@@ -100,4 +100,20 @@ def deduplicate(docs: DataFrame, text: str = "text", key: str = "doc_id", digest
         groups = apart.groupBy("digest", "whole").agg(_first(F.col("n_points"), F.col("doc_id")), F.count(F.lit(1)).alias("group_size"))
         regrouped = apart.join(groups, ["digest", "whole"]).select("digest", "doc_id", "n_points", "first.keep_id", "group_size")
         found = found.join(mixed, "digest", "left_anti").unionByName(regrouped)
-    return found.select(F.col("doc_id").alias(key), "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest")
+    return found.select(F.col("doc_id").alias(key), "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+
+
+def without_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one row of each group of equal texts: the one that
+    ``deduplicate`` keeps, and of rows that repeat it whole or in key and text
+    any one."""
+    verdicts = written(deduplicate(docs, text, key), "verdicts")
+    own = docs.withColumn("_digest", sha256(without_space(docs[text])))
+    named = verdicts.withColumnRenamed("digest", "_digest").select(key, "_digest", "kept")
+    gone = written(named.where("not kept").select(key, "_digest").distinct(), "dropped-copies")
+    twice = written(named.where("kept").groupBy(key, "_digest").count().where("count > 1").select(key, "_digest"), "repeated-rows")
+    rest = own.join(copied_if_small(gone, 100), [key, "_digest"], "left_anti")
+    if twice.limit(1).count():
+        one = rest.join(twice, [key, "_digest"], "left_semi").dropDuplicates([key, "_digest"])
+        rest = rest.join(twice, [key, "_digest"], "left_anti").unionByName(one)
+    return rest.select(docs.columns)

@@ -14,6 +14,7 @@ import re
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -204,10 +205,10 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.array_distinct(F.collect_list("span")).alias("spans"))
 
 
-def covered(n_words: int, spans: list[dict] | None) -> np.ndarray:
+def covered(n_words: int, spans) -> np.ndarray:
     """Whether each word lies in one of the spans."""
     edges = np.zeros(n_words + 1, np.int64)
-    for span in spans or ():
+    for span in spans if spans is not None else ():
         edges[span["start"]] += 1
         edges[span["end"]] -= 1
     return np.cumsum(edges)[:-1] > 0
@@ -216,9 +217,9 @@ def covered(n_words: int, spans: list[dict] | None) -> np.ndarray:
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
-def without_spans(text: str | None, spans: list[dict] | None) -> str | None:
+def without_spans(text: str | None, spans) -> str | None:
     """The text without the words in ``spans`` and the white space after them."""
-    if not spans:
+    if text is None or spans is None or not len(spans):
         return text
     data = text.encode(errors="surrogatepass")
     words = list(_WORD.finditer(data))
@@ -233,3 +234,13 @@ def with_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     and keep their text. A column named ``spans`` is replaced."""
     spans = written(repeated_spans(docs.select("doc_id", "text"), window), "spans")
     return docs.drop("spans").join(copied_if_small(spans, 100), "doc_id", "left")
+
+
+def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """``docs`` with their text freed of the words that ``repeated_spans`` names."""
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([without_spans(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
+
+    marked = with_spans(docs, window)
+    return marked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans"))).drop("spans")
