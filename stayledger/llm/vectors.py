@@ -65,8 +65,8 @@ def needed_collisions(dim: int, number: int, limit: float) -> int:
     return max(1, int(np.quantile(hits, 1 - RECALL, method="lower")))
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest index that each of ``n`` nodes reaches over the links."""
+def smallest_reached(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest index that each of ``n`` nodes reaches over the links ``a`` - ``b``."""
     root = np.arange(n)
     while True:
         low = np.minimum(root[a], root[b])
@@ -112,7 +112,7 @@ def _links_of_tile(ids: np.ndarray, unit: np.ndarray, weight: np.ndarray, side:
         found.append((a, b))
         start = stop
     a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-    return ids, links, ids[_roots(n, a, b)]
+    return ids, links, ids[smallest_reached(n, a, b)]
 
 
 def link_vectors(df: DataFrame, limit: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
