@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 from stayledger.llm.shared import copied_if_small, written
 from stayledger.session import run_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Else every partition's store reserves megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_space(text: Column) -> Column:
@@ -38,8 +42,9 @@ def fold_digests(arrivals: DataFrame, checkpoint: str, out: str) -> None:
     state at ``checkpoint``. Each delivery writes the entries that it changed
     under ``out``; a repeated delivery overwrites its own."""
     spark = arrivals.sparkSession
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
+    for k, v in STATE_SETTINGS.items():
+        spark.conf.set(k, v)
     try:
         entries = arrivals.groupBy("digest").agg(_first(F.col("n_points"), F.col("doc_id")), F.count(F.lit(1)).alias("group_size"))
         query = (entries.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
@@ -47,10 +52,11 @@ def fold_digests(arrivals: DataFrame, checkpoint: str, out: str) -> None:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def latest_entries(df: DataFrame) -> DataFrame:
