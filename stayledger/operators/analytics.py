@@ -97,18 +97,18 @@ def cancellation_rate_by_type(t: Tables, log: DataFrame, outcomes: DataFrame) ->
     """Accepted check-ins per rate-card type and the share later cancelled.
 
     ``outcomes`` is the replay's outcome table for the desk ``log``. A
-    check-in counts when it was accepted; it counts as cancelled when an
-    accepted cancel names the booking it opened. Cancels of stays that were
+    check-in counts when it was accepted; it counts as cancelled when the next
+    accepted check-in or cancel of its booking id is a cancel, so an id that is
+    used again isn't charged with an older cancel. Cancels of stays that were
     already in the snapshot are left out, since their check-in is not in the
     log. Every rate-card type gets a row; its rate is NULL without check-ins.
     """
     accepted = F.col("status") == F.lit(OK)
-    opened = (outcomes.where((F.col("op") == "check_in") & accepted).select("seq", "booking_id")
-              .join(log.select("seq", "room_num"), "seq"))
-    cancelled = (outcomes.where((F.col("op") == "cancel") & accepted)
-                 .select("booking_id").distinct().withColumn("cancelled", F.lit(1)))
+    following = F.lead("op").over(Window.partitionBy("booking_id").orderBy("seq"))
+    opened = (outcomes.where(F.col("op").isin("check_in", "cancel") & accepted)
+              .withColumn("cancelled", F.when(following == "cancel", 1)).where(F.col("op") == "check_in")
+              .select("seq", "cancelled").join(log.select("seq", "room_num"), "seq"))
     per_type = (opened.join(priced_rooms(t).select("room_num", "rate_type"), "room_num")
-                .join(cancelled, "booking_id", "left")
                 .groupBy("rate_type")
                 .agg(F.count(F.lit(1)).alias("n"), F.count("cancelled").alias("c")))
     n = F.coalesce("n", F.lit(0)).cast("bigint")

@@ -4,7 +4,7 @@ Both models are aggregates and joins, so they train over the whole history
 in one distributed pass and score by a broadcast of a small parameter table.
 
 * Occupancy: level times a weekday factor. The level is the mean of
-  occupied rooms over the last ``weeks`` weeks of history, weighted by
+  occupied rooms over the whole history, weighted by
   ``0.5 ** (age_days / half_life_days)`` so it follows recent shifts; each weekday's
   factor (its mean over the level) is shrunk toward 1 by the number of
   weeks seen, so a weekday effect counts only when the history supports
@@ -18,13 +18,16 @@ in one distributed pass and score by a broadcast of a small parameter table.
   (Buhlmann-Straub credibility: mean within-guest variance over the
   variance of the guests' true means); when guests do not differ, ``k`` is
   infinite and every stay gets its type mean.
+* Open stays: a stay that has lasted some days already is no longer a random
+  one. Its prediction is the mean of the closed stays of its type that lasted
+  at least as long, and never less than the days it has run up.
 """
 
 from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.expressions import billed_days
@@ -35,13 +38,12 @@ from stayledger.sources.tables import Tables
 
 
 def occupancy_forecast(t: Tables, as_of: datetime.datetime = DEFAULT_AS_OF,
-                       horizon_days: int = 28, weeks: int = 8, weekday_prior: float = 8.0,
+                       horizon_days: int = 28, weekday_prior: float = 8.0,
                        half_life_days: float = 7.0) -> DataFrame:
     """Forecast occupied rooms for each day of ``horizon_days`` from ``as_of``."""
     rooms = t.room.count()
     start = as_of.date()
-    history = occupancy_by_day(t, as_of).where(
-        F.col("stay_date") >= F.date_sub(F.lit(start), 7 * weeks))
+    history = occupancy_by_day(t, as_of)
     weight = F.pow(F.lit(0.5), F.datediff(F.lit(start), F.col("stay_date")) / F.lit(half_life_days))
     level = history.agg((F.sum(weight * F.col("occupied_rooms")) / F.sum(weight))).first()[0] or 0.0
     n = F.col("weeks_seen")
@@ -121,8 +123,35 @@ def predict_stay_length(t: Tables, stays: DataFrame, model) -> DataFrame:
                          pred.alias("predicted_billed_days"))
 
 
-def stay_length_prediction(t: Tables) -> DataFrame:
+def lasting_means(t: Tables, closed: DataFrame) -> DataFrame:
+    """(rate_type, least_days, lasting_mean): the mean billed days of closed
+    stays that lasted ``least_days`` or more, per type and for each length
+    seen. One row a type and length."""
+    lengths = (_stays_with_type(t, closed).withColumn("least_days", billed_days("check_in", "check_out"))
+               .groupBy("rate_type", "least_days").agg(F.count(F.lit(1)).alias("n")))
+    longer = Window.partitionBy("rate_type").orderBy(F.desc("least_days"))
+    mean = F.sum(F.col("n") * F.col("least_days")).over(longer) / F.sum("n").over(longer)
+    return lengths.select("rate_type", "least_days", mean.alias("lasting_mean"))
+
+
+def predict_open_stays(t: Tables, stays: DataFrame, closed: DataFrame, as_of: datetime.datetime) -> DataFrame:
+    """Predicted billed days of ``stays`` that are still open at ``as_of``."""
+    free = predict_stay_length(t, stays, train_stay_length(t, closed))
+    ran = F.greatest(F.lit(1), billed_days("check_in", F.lit(as_of).cast("timestamp_ntz")))
+    free = free.withColumn("_ran", ran)
+    means = lasting_means(t, closed).withColumnRenamed("rate_type", "_type")
+    # The shortest length seen from the days run up on; the smallest table of the join has one row a type and length.
+    met = (free.select("room_type", "_ran").distinct()
+           .join(means, F.col("room_type").eqNullSafe(F.col("_type")) & (F.col("least_days") >= F.col("_ran")))
+           .groupBy("_type", "_ran").agg(F.min_by("lasting_mean", "least_days").alias("lasting_mean"))
+           .withColumnRenamed("_ran", "_days"))
+    return (free.join(met, F.col("room_type").eqNullSafe(F.col("_type")) & (F.col("_ran") == F.col("_days")), "left")
+            .withColumn("predicted_billed_days", F.when(F.col("_ran") <= 1, F.col("predicted_billed_days"))
+                        .otherwise(F.greatest(F.coalesce("lasting_mean", "_ran"), F.col("_ran").cast("double"))))
+            .drop("_type", "_ran", "_days", "lasting_mean"))
+
+
+def stay_length_prediction(t: Tables, as_of: datetime.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Predicted billed days of every open stay, trained on the closed ones."""
     closed = t.booking.where(F.col("check_out").isNotNull() & (F.col("check_out") >= F.col("check_in")))
-    model = train_stay_length(t, closed)
-    return predict_stay_length(t, t.booking.where(F.col("check_out").isNull()), model)
+    return predict_open_stays(t, t.booking.where(F.col("check_out").isNull()), closed, as_of)

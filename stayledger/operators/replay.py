@@ -153,8 +153,8 @@ def _apply(r: dict, rooms: dict, books: dict) -> dict:
             out["status"] = INVALID_VALUE
         else:
             books[bid] = {"room": r["room_num"], "guest": r["guest_id"], "check_in": r["ts"],
-                          "check_out": None, "misc": Decimal("0.00"), "svc": Decimal("0.00"),
-                          "has_svc": False, "rate": room["rate"], "deleted": False}
+                          "check_out": None, "misc": Decimal("0.00"), "svc": r["service_sum"] or Decimal("0.00"),
+                          "has_svc": bool(r["has_services"]), "rate": room["rate"], "deleted": False}
             room["status"] = True
             room["open"] += 1
     elif op == "check_out":
@@ -347,13 +347,20 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
                            F.when(F.col("op") == "cancel", F.lit(BOOKING_NOT_FOUND))
                            .otherwise(F.lit(BOOKING_NOT_OPEN))))
 
-    routed_in = (checkins.where(F.col("_room").isNotNull())
+    # Service rows may name a booking before it exists; its stay takes them over.
+    totals = service_totals(t.with_(room_service=t.room_service.join(named, "booking_id", "left_semi")))
+    totals = totals.select("booking_id", F.col("service_sum").cast(TOTAL).alias("service_sum"),
+                           F.col("service_rows").isNotNull().alias("has_services"))
+    routed_in = (checkins.where(F.col("_room").isNotNull()).join(totals, "booking_id", "left")
                  .withColumn("_n", room_node("room_num"))
                  .join(node_group, "_n", "left")
                  .withColumn("grp", F.coalesce("grp", "_n")).drop("_n"))
 
     def command_rows(df, amount, guest_ok):
+        if "service_sum" not in df.columns:
+            df = df.withColumns({"service_sum": F.lit(None).cast(TOTAL), "has_services": F.lit(None).cast("boolean")})
         return df.select(
+            "service_sum", "has_services",
             F.col("grp.kind").alias("grp_kind"), F.col("grp.id").alias("grp_id"),
             F.lit(COMMAND_ROW).alias("row_kind"), "arrival", "seq", "op", "room_num", "guest_id",
             "booking_id", "ts", amount.cast(MONEY).alias("amount"), guest_ok.alias("guest_ok"))
@@ -376,15 +383,13 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
                  .select(F.col("grp.kind").alias("grp_kind"), F.col("grp.id").alias("grp_id"),
                          F.lit(ROOM_ROW).alias("row_kind"), "room_num", "room_status", "rate",
                          "open_untouched"))
-    touched_services = t.with_(room_service=t.room_service.join(named, "booking_id", "left_semi"))
     booking_part = (touched.join(booking_group, "booking_id")
-                    .join(service_totals(touched_services), "booking_id", "left")
+                    .join(totals, "booking_id", "left")
                     .join(rooms.select("room_num", "rate"), "room_num", "left")
                     .select(F.col("grp.kind").alias("grp_kind"), F.col("grp.id").alias("grp_id"),
                             F.lit(BOOKING_ROW).alias("row_kind"), "booking_id", "room_num", "guest_id",
                             "check_in", "check_out", "misc_charges",
-                            F.col("service_sum").cast(TOTAL).alias("service_sum"),
-                            F.col("service_rows").isNotNull().alias("has_services"), "rate"))
+                            "service_sum", "has_services", "rate"))
     fold_input = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
                         [room_part, booking_part, command_part])
     fold_input = fold_input.select(*[F.col(f.name).cast(f.dataType) for f in FOLD_INPUT.fields])
@@ -395,9 +400,10 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
 
     folded_out = (folded.where(F.col("rec") == "O").select("seq", "status", "total_charges", "misc_after")
                   .join(cmds.select("seq", "op", "booking_id"), "seq"))
+    # Saved once: the new service ids need them three times.
     outcomes = reduce(DataFrame.unionByName, settled + [
         folded_out.select("seq", "op", "booking_id", "status"),
-        preset.select("seq", "op", "booking_id", "status")])
+        preset.select("seq", "op", "booking_id", "status")]).checkpoint()
 
     # Accepted services take ids in seq order.
     accepted = (outcomes.where((F.col("op") == "service") & (F.col("status") == OK)).select("seq")

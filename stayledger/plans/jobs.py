@@ -347,7 +347,7 @@ def check_in_batch(spark: SparkSession, root: str) -> DataFrame:
 def job_output(spark: SparkSession, job: str, root: str, name: str) -> DataFrame:
     """A table written by the committed run of ``job`` over ``root``
     (``outcomes`` or a snapshot table name)."""
-    attempt = runs.committed_attempt(spark, runs.job_folder(spark, job, root))
+    attempt = runs.committed_attempt(spark, runs.job_folder(spark, job, root, runs.input_files(spark, root)))
     if attempt is None:
         raise LookupError(f"{job} has no committed run over {root}")
     path = f"{attempt}/{name}" if name == "outcomes" else table_path(attempt, name)

@@ -1,7 +1,7 @@
 """Idempotent job runs over immutable snapshots.
 
-A snapshot folder is never changed after it is written, so a job's result is
-fixed by the job name and its input folder. Each run writes into its own
+A job's result is fixed by the job's name, its code and its input files, each
+known by name, size and time of change. Each run writes into its own
 attempt folder and, as its very last step, records that folder in a commit
 marker. A rerun finds the marker and returns the committed outputs instead
 of applying its requests again; a run stopped part way left no marker, so
@@ -32,8 +32,21 @@ def code_digest() -> str:
     return h.hexdigest()[:12]
 
 
-def job_folder(spark: SparkSession, job: str, root: str) -> str:
-    digest = hashlib.sha256(f"{code_digest()}|{root.rstrip('/')}".encode()).hexdigest()[:16]
+def input_files(spark: SparkSession, root: str) -> str:
+    """Name, size and time of change of every file under ``root``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    listed = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while listed.hasNext():
+        f = listed.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
+def job_folder(spark: SparkSession, job: str, root: str, files: str = "") -> str:
+    """The folder of a job over ``root``; with ``files``, of its runs over
+    exactly that input."""
+    digest = hashlib.sha256(f"{code_digest()}|{root.rstrip('/')}|{files}".encode()).hexdigest()[:16]
     return f"{shared_folder(spark)}/stayledger/{job}/{digest}"
 
 
@@ -48,7 +61,7 @@ def committed_attempt(spark: SparkSession, base: str) -> str | None:
 def run_once(spark: SparkSession, job: str, root: str, body: Callable[[str], None]) -> str:
     """Run ``body(attempt_folder)`` unless a committed run exists; return the
     committed attempt folder."""
-    base = job_folder(spark, job, root)
+    base = job_folder(spark, job, root, input_files(spark, root))
     done = committed_attempt(spark, base)
     if done:
         return done

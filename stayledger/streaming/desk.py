@@ -1,11 +1,11 @@
 """Live jobs over the front-desk command stream.
 
-Every job de-duplicates the stream on ``seq`` within a watermark, so the
-de-duplication state is bounded: a repeated delivery is an exact copy with
-the same times, and a copy that shows up after the watermark has passed is
-dropped as late, which is the right outcome for a copy. Rows without a
-``seq`` are heartbeats: they move event time forward (closing windows) but
-are never counted.
+Every job takes each ``seq`` once, whatever the order in which its files
+arrive: the seqs seen stay in the state store, without a time limit, since a
+limit would also drop late commands that were never seen. Only the hourly
+windows have a watermark, which closes them. Rows without a ``seq`` are
+heartbeats: they move event time forward (closing windows) but are never
+counted.
 
 ``stream_desk_commands`` applies the log as it arrives. Per room it keeps
 the highest ``seq`` taken so far in the query's state store
@@ -71,18 +71,9 @@ class Versions:
          .write.mode("errorifexists").parquet(f"{self.out}/versions/batch_id={batch_id}"))
 
 
-def deduplicated(stream: DataFrame, time_column: str, window: str,
-                 keep_heartbeats: bool = False) -> DataFrame:
-    """Commands once per seq, with a watermark on ``time_column``.
-
-    Heartbeats (NULL seq) are dropped unless ``keep_heartbeats``; a job whose
-    output waits on the watermark keeps them and ignores them after its
-    aggregate, since the optimizer may push a filter below the watermark.
-    """
-    out = (stream.withColumn("_event", event_time(time_column))
-           .withWatermark("_event", window)
-           .dropDuplicatesWithinWatermark(["seq"]))
-    return out if keep_heartbeats else out.where(F.col("seq").isNotNull())
+def deduplicated(stream: DataFrame) -> DataFrame:
+    """Commands once per seq; heartbeats (NULL seq) are dropped."""
+    return stream.where(F.col("seq").isNotNull()).dropDuplicates(["seq"])
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> None:
@@ -93,23 +84,22 @@ def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append") -> N
 
 
 def stream_clean_commands(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          dedupe_window: str = "1 hour", max_files_per_trigger: int | None = None) -> str:
+                          max_files_per_trigger: int | None = None) -> str:
     """Land the raw command stream as a clean table with each seq once.
 
     The file sink commits each micro-batch in its metadata log together with
     the checkpoint, so a restart neither repeats nor loses a seq.
     """
     stream = log_stream(spark, "desk_command", source, max_files_per_trigger)
-    _start(deduplicated(stream, "received_at", dedupe_window).select(*DESK_COLUMNS), sink, checkpoint)
+    _start(deduplicated(stream).select(*DESK_COLUMNS), sink, checkpoint)
     return sink
 
 
 def stream_late_commands(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         limit_minutes: int = 10, dedupe_window: str = "1 hour",
+                         limit_minutes: int = 10,
                          max_files_per_trigger: int | None = None) -> str:
     """Report commands that arrived more than ``limit_minutes`` after issue."""
-    stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger),
-                          "received_at", dedupe_window)
+    stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger))
     late = (stream.where(F.col("received_at") > F.col("ts") + F.make_dt_interval(mins=F.lit(limit_minutes)))
             .select("seq", "op", "ts", "received_at",
                     elapsed_seconds("ts", "received_at").alias("delay_seconds")))
@@ -119,15 +109,20 @@ def stream_late_commands(spark: SparkSession, source: str, sink: str, checkpoint
 
 def stream_hourly_desk_activity(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                 lateness: str = "24 hours",
-                                max_files_per_trigger: int | None = None) -> str:
+                                max_files_per_trigger: int | None = None, heartbeats: str | None = None) -> str:
     """Commands per clock hour of issue time and operation.
 
     Event time is ``ts`` with a ``lateness`` watermark: a command arriving up
     to that long after issue is still counted, and each hour's row is
-    appended once, when the watermark passes the end of the hour.
+    appended once, when the watermark passes the end of the hour. Heartbeats
+    may come in the log itself or in files of a folder of their own,
+    ``heartbeats``. They are ignored after the aggregate only, since the
+    optimizer may push a filter below the watermark.
     """
-    stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger), "ts", lateness,
-                          keep_heartbeats=True)
+    stream = log_stream(spark, "desk_command", source, max_files_per_trigger)
+    if heartbeats:
+        stream = stream.unionByName(log_stream(spark, "desk_command", heartbeats))
+    stream = stream.withColumn("_event", event_time("ts")).withWatermark("_event", lateness).dropDuplicatesWithinWatermark(["seq"])
     counts = (stream.groupBy(F.window("_event", "1 hour"), "op")
               .agg(F.count("seq").alias("commands"))
               .where(F.col("commands") > 0)
@@ -137,7 +132,6 @@ def stream_hourly_desk_activity(spark: SparkSession, source: str, sink: str, che
 
 
 def stream_service_totals_by_staff(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                                   dedupe_window: str = "1 hour",
                                    max_files_per_trigger: int | None = None) -> str:
     """Running count and amount of service commands per staff member.
 
@@ -149,8 +143,7 @@ def stream_service_totals_by_staff(spark: SparkSession, source: str, sink: str,
     task in the shuffle.
     """
     versions = Versions(spark, sink)
-    stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger),
-                          "received_at", dedupe_window)
+    stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger))
     totals = (stream.where((F.col("op") == "service") & F.col("staff_id").isNotNull())
               .groupBy("staff_id")
               .agg(F.count(F.lit(1)).alias("commands"),

@@ -150,14 +150,18 @@ def test_cancellation_rate_matches_brute_force(spark, odd):
     card = {r.room_type.lower(): r.room_type for r in t.room_type.collect()}
     type_of = {r.room_num: card.get((r.room_type or "").lower())
                for r in t.room.collect() if r.room_type is not None}
-    cancelled = {o.booking_id for o in outcomes if o.op == "cancel" and o.status == "OK"}
+    moves = {}
+    for o in sorted(outcomes, key=lambda o: o.seq):
+        if o.op in ("check_in", "cancel") and o.status == "OK":
+            moves.setdefault(o.booking_id, []).append(o)
+    cancelled = {a.seq for m in moves.values() for a, b in zip(m, m[1:]) if b.op == "cancel"}
     want = {name: [0, 0] for name in card.values()}
     for o in outcomes:
         if o.op == "check_in" and o.status == "OK":
             name = type_of.get(room_of[o.seq])
             if name is not None:
                 want[name][0] += 1
-                want[name][1] += o.booking_id in cancelled
+                want[name][1] += o.seq in cancelled
     got = {r.room_type: r for r in analytics.cancellation_rate_by_type(
         t, t.desk_command, replay.replay(t, t.desk_command).outcomes).collect()}
     assert set(got) == set(want)

@@ -51,3 +51,23 @@ def test_every_open_stay_gets_a_prediction(spark, sf001):
     got = forecast.stay_length_prediction(t)
     assert got.count() == t.booking.where(F.col("check_out").isNull()).count()
     assert got.where(F.col("predicted_billed_days").isNull()).count() == 0
+
+
+def test_open_stays_given_the_days_they_have_lasted(spark, sf001):
+    """Held-out closed stays, cut off part way, against the plain mean raised
+    to the days already run up."""
+    t = load_tables(spark, sf001)
+    at = datetime.datetime(2025, 6, 1)
+    cut = F.lit("2025-06-01").cast("timestamp_ntz")
+    closed = t.booking.where(F.col("check_out").isNotNull() & (F.col("check_out") >= F.col("check_in")))
+    train, test = closed.where(F.col("check_in") < cut), closed.where(F.col("check_in") >= cut)
+    days = F.timestamp_diff("DAY", "check_in", "check_out")
+    # Each is seen three days before the given time, if it lasted that long.
+    shifted = test.where(days >= 3).withColumn("actual", days + 1).withColumn("check_in", F.lit("2025-05-29").cast("timestamp_ntz"))
+    got = forecast.predict_open_stays(t, shifted, train, at).join(shifted.select("booking_id", "actual"), "booking_id")
+    mean = train.agg(F.avg(days + 1)).first()[0]
+    stats = got.agg(F.count(F.lit(1)).alias("n"), F.min("predicted_billed_days").alias("least"),
+                    F.sqrt(F.avg(F.pow(F.col("predicted_billed_days") - F.col("actual"), 2))).alias("rmse"),
+                    F.sqrt(F.avg(F.pow(F.greatest(F.lit(4.0), F.lit(mean)) - F.col("actual"), 2))).alias("base")).first()
+    assert stats.n == shifted.count() and stats.least >= 4
+    assert stats.rmse < stats.base

@@ -30,8 +30,7 @@ def _seed(spark):
         fname = "Ada" if i in (7, 8) else f"Guest{i}"
         email = "shared@example.test" if i in (7, 9) else f"g{i}@example.test"
         guests.append((i, email, fname, minit, f"Surname{i}", 5550000000 + i, "f", None, f"{i} Test Road"))
-    positions = ["JANITOR", "JANITOR", "MANAGER", "ATTENDANT", "UNALLOCATED", "ATTENDANT", "JANITOR",
-                 "SECURITY", "CHEF", "CHEF", "SECURITY"]
+    positions = ["CONCIERGE", "PORTER", "ATTENDANT", "DRIVER", "NIGHT CLERK", "GARDENER"]
     staff = [(i, f"s{i}@example.test", f"Staff{i}", None, f"Worker{i}", 5551000000 + i,
               "M" if i % 2 else "f", None, f"{i} Staff Lane", p) for i, p in enumerate(positions, 1)]
     return Tables(room_type=load_values(spark, "room_type", types), room=load_values(spark, "room", rooms),
@@ -46,19 +45,17 @@ def _commands(spark, rows):
     return load_values(spark, "desk_command", data)
 
 
-CHECK_INS = [(1005, 1), (1003, 4), (3001, 5), (4001, 6), (1002, 7), (2002, 8), (3003, 9), (2004, 10),
-             (1001, 3), (5005, 2)]
-SERVICES = [(1, 4, "Cleaning", "190"), (1, 8, "Cleaning", "190"), (1, 1, "Cleaning", "190"),
-            (3, 2, "Cleaning", "190"), (3, 2, "Cleaning", "190"), (3, 6, "Cleaning", "190"),
-            (7, 1, "Food", "1900"), (7, 8, "Food", "1400"), (7, 2, "Food", "1300"), (7, 1, "Food", "1800"),
-            (1, 5, "Food", "1200")]
-CHARGES = [(5, "1000"), (3, "2000"), (2, "1300"), (1, "3400"), (4, "2500")]
-CHECK_OUTS = [1, 3, 5, 7, 8]
+# An invented day: (room, guest) of stays 1 to 8, then who served, charged and left whom.
+CHECK_INS = [(4002, 3), (2003, 6), (5005, 1), (1002, 9), (3004, 2), (2001, 10), (3003, 4), (1003, 8)]
+SERVICES = [(3, 2, "Laundry", "85"), (4, 5, "Airport car", "640"), (3, 2, "Breakfast tray", "210"),
+            (1, 6, "Birthday cake", "450"), (4, 1, "Ironing", "60"), (1, 5, "Late dinner", "380"), (3, 4, "Extra bed", "300")]
+CHARGES = [(1, "75.50"), (6, "120"), (5, "999.99")]
+CHECK_OUTS = [5, 3, 1, 7]
 
 
 def _demo_log():
     rows = [("check_in", r, g, b, None, None, None) for b, (r, g) in enumerate(CHECK_INS, 1)]
-    rows += [("cancel", None, None, b, None, None, None) for b in (10, 9)]
+    rows += [("cancel", None, None, b, None, None, None) for b in (8,)]
     rows += [("service", None, None, b, s, d, a) for s, b, d, a in SERVICES]
     rows += [("misc", None, None, b, None, None, a) for b, a in CHARGES]
     rows += [("check_out", None, None, b, None, None, None) for b in CHECK_OUTS]
@@ -84,27 +81,26 @@ def test_demo_bills(demo):
     got = {r.booking_id: tuple(r)[1:] for r in reports.billing(after).collect()}
     n = None
     assert got == {
-        1: (D("7000.00"), D("3890.00"), D("3400.00"), D("14290.00")),
-        2: (n, D("1680.00"), D("1300.00"), n),
-        3: (D("2500.00"), D("0.00"), D("2000.00"), D("4500.00")),
-        4: (n, D("190.00"), D("2500.00"), n),
-        5: (D("2500.00"), D("1200.00"), D("1000.00"), D("4700.00")),
-        6: (n, D("190.00"), D("0.00"), n),
+        1: (D("2500.00"), D("60.00"), D("75.50"), D("2635.50")),
+        2: (n, D("295.00"), D("0.00"), n),
+        3: (D("7000.00"), D("0.00"), D("0.00"), D("7000.00")),
+        4: (n, D("300.00"), D("0.00"), n),
+        5: (D("5000.00"), D("1020.00"), D("999.99"), D("7019.99")),
+        6: (n, D("450.00"), D("120.00"), n),
         7: (D("3500.00"), D("0.00"), D("0.00"), D("3500.00")),
-        8: (D("5000.00"), D("1590.00"), D("0.00"), D("6590.00")),
     }
 
 
 def test_demo_revenue(demo):
     _, _, after = demo
     got = {r.room_type: r.revenue for r in reports.revenue_by_type(after).collect()}
-    assert got == {"suite": D("14290.00"), "premium": D("6590.00"), "standard": D("9200.00"),
+    assert got == {"suite": D("7000.00"), "premium": D("7019.99"), "standard": D("2635.50"),
                    "deluxe": D("3500.00")}
 
 
 def test_demo_room_lists(demo):
     _, _, after = demo
-    assert [r.room_num for r in reports.occupied_rooms(after).collect()] == [1003, 2002, 4001]
+    assert [r.room_num for r in reports.occupied_rooms(after).collect()] == [2003, 1002, 2001]
     assert len(reports.empty_rooms(after).collect()) == 22
     literal = quality.refresh_room_status(after, as_written=True).where("room_status").collect()
     assert len(literal) == 22
@@ -112,27 +108,27 @@ def test_demo_room_lists(demo):
 
 def test_rooms_listed_in_order_after_check_ins(spark):
     t = _seed(spark)
-    result = replay.replay(t, _commands(spark, _demo_log()[:10]))
+    result = replay.replay(t, _commands(spark, _demo_log()[:8]))
     rooms = [r.room_num for r in reports.occupied_rooms(t.with_(room=result.room)).collect()]
     # Dearest first, then type name, then room number.
-    assert rooms == [1005, 5005, 2004, 1003, 3003, 1001, 1002, 2002, 3001, 4001]
+    assert rooms == [5005, 3004, 1003, 2003, 3003, 1002, 2001, 4002]
 
 
 def test_demo_patches(spark):
     t = _seed(spark)
     requests = spark.createDataFrame([
         (1, _ts(1), "patch_guest", 2, None, None, None, None, "Newname", 5559999999, None, None, None, None),
-        (2, _ts(2), "patch_guest", 3, None, None, None, None, None, None, None, None, "9 New Street", None),
+        (2, _ts(2), "patch_guest", 3, None, None, None, None, None, None, None, None, "4 Quiet Lane", None),
         (3, _ts(3), "patch_staff", None, 2, None, None, None, None, 5558888888, None, None, None, None),
-        (4, _ts(4), "patch_staff", None, 3, None, None, None, None, None, None, None, "1 Top Floor", "CEO"),
+        (4, _ts(4), "patch_staff", None, 3, None, None, None, None, None, None, None, "2 Harbour View", "HEAD CONCIERGE"),
     ], profiles.SCHEMAS["profile_change"])
     result = profiles.apply_profile_changes(t, requests)
     assert {r.status for r in result.outcomes.collect()} == {"OK"}
     g = {r.guest_id: r for r in result.guest.collect()}
     assert (g[2].lname, g[2].phone, g[2].fname) == ("Newname", 5559999999, "Guest2")
-    assert g[3].address == "9 New Street"
+    assert g[3].address == "4 Quiet Lane"
     s = {r.staff_id: r for r in result.staff.collect()}
-    assert s[2].phone == 5558888888 and (s[3].address, s[3].position) == ("1 Top Floor", "CEO")
+    assert s[2].phone == 5558888888 and (s[3].address, s[3].position) == ("2 Harbour View", "HEAD CONCIERGE")
 
 
 # Edge cases -------------------------------------------------------------------
@@ -203,7 +199,7 @@ def test_rounding_and_null_charges(demo, spark):
     misc = desk.add_misc_charges(after, _commands(spark, [
         ("misc", None, None, 6, None, None, "100"), ("misc", None, None, 6, None, None, None),
         ("misc", None, None, 6, None, None, "5")]))
-    assert [r.misc_after for r in misc.outcomes.orderBy("seq").collect()] == [D("100.00"), None, None]
+    assert [r.misc_after for r in misc.outcomes.orderBy("seq").collect()] == [D("220.00"), None, None]
 
 
 def test_misc_overflow_fails_the_batch(demo, spark):
@@ -242,8 +238,8 @@ def test_profile_guards(spark):
 
 def test_a_room_freed_by_check_out_takes_a_new_guest(demo, spark):
     _, _, after = demo
-    rows = [("check_in", 1003, 1, 20, None, None, None), ("check_out", None, None, 2, None, None, None),
-            ("check_in", 1003, 1, 21, None, None, None)]
+    rows = [("check_in", 2003, 1, 20, None, None, None), ("check_out", None, None, 2, None, None, None),
+            ("check_in", 2003, 1, 21, None, None, None)]
     out = [r.status for r in replay.replay(after, _commands(spark, rows)).outcomes.orderBy("seq").collect()]
     assert out == ["ROOM_NOT_EMPTY", "OK", "OK"]
 
@@ -254,15 +250,15 @@ def test_overstay_and_occupancy(demo):
     alerts = {r.booking_id: r.days_in_house for r in analytics.overstay_alerts(after, as_of, 7).collect()}
     assert alerts == {2: 14, 4: 14, 6: 14}
     day = {r.stay_date: r.occupied_rooms for r in analytics.occupancy_by_day(after, as_of).collect()}
-    assert day[datetime.date(2026, 1, 5)] == 8 and day[datetime.date(2026, 1, 19)] == 3
+    assert day[datetime.date(2026, 1, 5)] == 7 and day[datetime.date(2026, 1, 19)] == 3
 
 
 def test_demo_cancellation_rate(spark, demo):
     t, result, _ = demo
     log = _commands(spark, _demo_log())
     got = {r.room_type: tuple(r)[1:] for r in analytics.cancellation_rate_by_type(t, log, result.outcomes).collect()}
-    # Check-ins 10 (suite, room 5005) and 9 (standard, room 1001) are cancelled.
-    assert got == {"suite": (2, 1, 0.5), "standard": (5, 1, 0.2), "deluxe": (2, 0, 0.0),
+    # Only stay 8 (deluxe, room 1003) is cancelled.
+    assert got == {"suite": (1, 0, 0.0), "standard": (3, 0, 0.0), "deluxe": (3, 1, 1 / 3),
                    "premium": (1, 0, 0.0)}
 
 
@@ -281,3 +277,21 @@ def test_cancellation_rate_ignores_rejected_commands(spark):
     got = {r.room_type: tuple(r)[1:] for r in analytics.cancellation_rate_by_type(t, log, outcomes).collect()}
     assert got == {"suite": (1, 0, 0.0), "standard": (1, 1, 1.0), "deluxe": (0, 0, None),
                    "premium": (0, 0, None)}
+
+
+def test_a_reused_id_is_not_charged_with_an_older_cancel(spark):
+    t = _seed(spark)
+    log = _commands(spark, [("check_in", 1001, 1, 7, None, None, None), ("cancel", None, None, 7, None, None, None),
+                            ("check_in", 1004, 2, 7, None, None, None)])
+    got = {r.room_type: tuple(r)[1:] for r in analytics.cancellation_rate_by_type(t, log, replay.replay(t, log).outcomes).collect()}
+    assert got["standard"] == (1, 1, 1.0) and got["premium"] == (1, 0, 0.0)
+
+
+def test_services_that_name_a_new_stay_belong_to_it(spark):
+    t = _seed(spark)
+    t = t.with_(room_service=load_values(spark, "room_service", [(1, "Flowers", 1, 7, D("40"))]))
+    log = _commands(spark, [("check_in", 1001, 1, 7, None, None, None), ("cancel", None, None, 7, None, None, None),
+                            ("check_out", None, None, 7, None, None, None)])
+    out = {r.seq: r for r in replay.replay(t, log).outcomes.collect()}
+    assert [out[i].status for i in (1, 2, 3)] == ["OK", "BOOKING_HAS_SERVICES", "OK"]
+    assert out[3].total_charges == D("2540.00")

@@ -111,3 +111,20 @@ def test_live_profiles_match_batch_model(spark, sf001):
     assert got == {s: (o["action"], o["status"], o["guest_id"], o["staff_id"]) for s, o in model.items()}
     staff = {r.staff_id: r.position for r in live.live_table(spark, f"{out}/out", "staff").collect()}
     assert staff == {k: v["position"] for k, v in tables["staff"].items()}
+
+
+def test_no_command_is_lost_when_the_newest_file_comes_first(spark, sf001):
+    log = scan_table(spark, sf001, "desk_command")
+    source, out = (run_folder(spark, f"test_reversed_{x}") for x in ("source", "out"))
+    ranked = log.withColumn("_part", F.ntile(3).over(Window.orderBy(F.desc("received_at"), "seq")))
+    for part in (1, 2, 3):  # one delivery each, the stream resumed in between
+        write_table(ranked.where(F.col("_part") == part).drop("_part"), f"{source}/part-{part}")
+        live.stream_clean_commands(spark, source, f"{out}/clean", f"{out}/clean-ck")
+        live.stream_late_commands(spark, source, f"{out}/late", f"{out}/late-ck")
+        live.stream_service_totals_by_staff(spark, source, f"{out}/totals", f"{out}/totals-ck")
+    distinct = log.dropDuplicates(["seq"])
+    assert spark.read.parquet(f"{out}/clean").count() == distinct.count()
+    late = distinct.where(F.col("received_at") > F.col("ts") + F.expr("INTERVAL 10 MINUTES"))
+    assert spark.read.parquet(f"{out}/late").count() == late.count()
+    services = distinct.where("op = 'service' and staff_id is not null")
+    assert live.current_service_totals(spark, f"{out}/totals").agg(F.sum("commands")).first()[0] == services.count()
