@@ -78,11 +78,15 @@ class WordPairEncoder:
         known = ids >= 0
         ids, word = ids[known], word[known]
         done: list[tuple[np.ndarray, np.ndarray]] = [(word[:0], ids[:0])]
+        # Of each symbol and the next one: place of the pair in the keys, and its rank.
+        at, ranks = np.zeros(len(ids), np.int64), np.full(len(ids), _NO_PAIR)
+        changed = np.arange(len(ids) - 1)
         while len(ids):
-            keys = ids[:-1] << 32 | ids[1:]
-            at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
-            fits = (self._keys[at] == keys) & (word[:-1] == word[1:])
-            ranks = np.append(np.where(fits, self._ranks[at], _NO_PAIR), _NO_PAIR)
+            keys = ids[changed] << 32 | ids[changed + 1]
+            found = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+            fits = (self._keys[found] == keys) & (word[changed] == word[changed + 1])
+            at[changed], ranks[changed] = found, np.where(fits, self._ranks[found], _NO_PAIR)
+            ranks[-1] = _NO_PAIR
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(np.r_[starts, len(ids)]))
             still = lowest != _NO_PAIR
@@ -95,7 +99,11 @@ class WordPairEncoder:
                 hit = hit[(np.arange(len(hit)) - np.repeat(run, np.diff(np.r_[run, len(hit)]))) % 2 == 0]
                 ids[hit] = self._made[at[hit]]
                 still[hit + 1] = False
-            ids, word = ids[still], word[still]
+            new = np.zeros(len(ids), bool)
+            new[hit] = True
+            ids, word, at, ranks, new = ids[still], word[still], at[still], ranks[still], new[still]
+            new[:-1] |= new[1:]
+            changed = np.flatnonzero(new[:-1])
         word, ids = (np.concatenate(x) for x in zip(*done, strict=True))
         order = np.argsort(word, kind="stable")
         return ids[order], word[order]
@@ -139,7 +147,8 @@ class WordPairEncoder:
         if len(self._known) + len(new) > CACHED:
             self._known.clear()
             new = set(chain.from_iterable(group))
-        special = [p for p in new if any(s in p for s in self.specials)]
+        joined = "\n".join(new)
+        special = [p for p in new if any(s in p for s in self.specials)] if any(s in joined for s in self.specials) else []
         new.difference_update(special)
         if new:
             self._learn(list(new))
