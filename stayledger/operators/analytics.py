@@ -174,15 +174,14 @@ def monthly_revenue_trend(t: Tables) -> DataFrame:
     monthly = (counted_revenue(t)
                .groupBy(month_start("check_out").alias("month"))
                .agg(F.sum("total_charges").alias("revenue")))
-    months = (monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-              .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")))
-    # Both month tables have one row per calendar month between the first and
-    # last check-out, a bound set by the calendar rather than the row count, so
-    # the broadcast and the unpartitioned running window over them are small.
+    # One row per calendar month with revenue, so the unpartitioned windows are
+    # small. Each month also stands for the empty ones up to the next.
+    following = F.lead("month").over(Window.orderBy("month"))
+    filled = (monthly.withColumn("until", F.coalesce(F.add_months(following, -1), "month"))
+              .withColumn("each", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+              .select(F.col("each").alias("month"), coalesce_zero(F.when(F.col("each") == F.col("month"), F.col("revenue"))).alias("revenue")))
     running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (months.join(F.broadcast(monthly), "month", "left")
-            .select("month", coalesce_zero("revenue").alias("revenue"))
-            .withColumn("cumulative_revenue", F.sum("revenue").over(running).cast(TOTAL)))
+    return filled.withColumn("cumulative_revenue", F.sum("revenue").over(running).cast(TOTAL))
 
 
 def top_guests_by_spend(t: Tables, k: int = 100) -> DataFrame:

@@ -7,70 +7,28 @@ windows have a watermark, which closes them. Rows without a ``seq`` are
 heartbeats: they move event time forward (closing windows) but are never
 counted.
 
-``stream_desk_commands`` applies the log as it arrives. Per room it keeps
-the highest ``seq`` taken so far in the query's state store
-(``applyInPandasWithState``) to flag late commands; each micro-batch is then
-applied to the latest committed stay tables by the same replay as the batch
-job, and written as a new version. A version is committed last, so a
-restarted micro-batch either finds its version and skips, or redoes it from
-the previous one.
+``stream_desk_commands`` applies the log in the order in which the desk
+received it, by the same replay as the batch job. Each version of its tables
+holds the highest ``seq`` taken so far per room, which tells late commands. It
+is part of the version, not of the state store, since a command delivered
+behind later ones takes the job back to an earlier version.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stayledger.functions.expressions import elapsed_seconds, event_time, wall_clock
 from stayledger.operators.replay import LATE, replay
-from stayledger.sources.tables import Tables, load_tables, table_path, write_table
+from stayledger.sources.tables import load_tables
 from stayledger.streaming.sources import log_stream, run_available
+from stayledger.streaming.versions import Versions, position
 
 DESK_COLUMNS = ["seq", "ts", "received_at", "op", "room_num", "guest_id", "booking_id",
                 "staff_id", "description", "amount"]
 
 
-class Versions:
-    """Committed versions of the stay tables written by a live job."""
-
-    def __init__(self, spark: SparkSession, out: str):
-        self.spark, self.out = spark, out
-
-    def committed(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.out}/versions")
-        except AnalysisException:
-            return None
-
-    def attempt_of(self, batch_id: int) -> str | None:
-        v = self.committed()
-        if v is None:
-            return None
-        row = v.where(F.col("batch_id") == batch_id).select("attempt").first()
-        return row[0] if row else None
-
-    def latest_before(self, batch_id: int) -> str | None:
-        v = self.committed()
-        if v is None:
-            return None
-        row = v.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).select("attempt").first()
-        return row[0] if row else None
-
-    def attempts(self) -> list[str]:
-        v = self.committed()
-        return [] if v is None else [r[0] for r in v.select("attempt").collect()]
-
-    def commit(self, batch_id: int, attempt: str) -> None:
-        (self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.out}/versions/batch_id={batch_id}"))
-
-
 def deduplicated(stream: DataFrame) -> DataFrame:
     """Commands once per seq; heartbeats (NULL seq) are dropped."""
     return stream.where(F.col("seq").isNotNull()).dropDuplicates(["seq"])
@@ -136,8 +94,8 @@ def stream_service_totals_by_staff(spark: SparkSession, source: str, sink: str,
     """Running count and amount of service commands per staff member.
 
     Totals live in the state store; every micro-batch writes the rows it
-    changed into its own attempt folder and then commits it (a batch re-run
-    after a restart finds its commit and writes nothing).
+    changed and then commits them (a batch re-run after a restart finds its
+    commit and writes nothing).
     :func:`current_service_totals` reads the latest total per staff id. The
     aggregate is partial per task, so the hot staff id costs one row per
     task in the shuffle.
@@ -150,11 +108,8 @@ def stream_service_totals_by_staff(spark: SparkSession, source: str, sink: str,
                    F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(20,2)")).alias("amount_total")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if versions.attempt_of(batch_id) is not None:
-            return
-        attempt = f"{sink}/attempts/{batch_id}-{uuid.uuid4().hex}"
-        write_table(batch.withColumn("batch_id", F.lit(batch_id)), f"{attempt}/totals")
-        versions.commit(batch_id, attempt)
+        if not versions.has(batch_id):
+            versions.commit(batch_id, {"totals": batch.withColumn("batch_id", F.lit(batch_id))})
 
     query = (totals.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -164,10 +119,10 @@ def stream_service_totals_by_staff(spark: SparkSession, source: str, sink: str,
 
 def current_service_totals(spark: SparkSession, sink: str) -> DataFrame:
     """The latest running totals per staff id written by the totals stream."""
-    attempts = Versions(spark, sink).attempts()
-    if not attempts:
+    versions = Versions(spark, sink)
+    if versions.committed() is None:
         return spark.createDataFrame([], "staff_id long, commands long, amount_total decimal(20,2)")
-    rows = spark.read.parquet(*[f"{a}/totals" for a in attempts])
+    rows = versions.rows("totals")
     latest = rows.groupBy("staff_id").agg(F.max("batch_id").alias("batch_id"))
     return rows.join(latest, ["staff_id", "batch_id"]).select(
         "staff_id", "commands", F.col("amount_total").cast("decimal(20,2)").alias("amount_total"))
@@ -175,92 +130,67 @@ def current_service_totals(spark: SparkSession, sink: str) -> DataFrame:
 
 # Live replay ---------------------------------------------------------------
 
-LATE_STATE = "max_seq long"
-FLAGGED = ("seq long, ts timestamp_ntz, received_at timestamp_ntz, op string, room_num long, "
-           "guest_id long, booking_id long, staff_id long, description string, "
-           "amount decimal(10,2), late boolean")
-
-
-def flag_late(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per room, in arrival order: a command whose seq is below the highest
-    seq already taken for the room is late."""
-    rows = pd.concat(list(frames), ignore_index=True)
-    rows = rows.sort_values(["received_at", "seq"], kind="stable").drop_duplicates("seq")
-    room = key[0]
-    if room is None or pd.isna(room):
-        rows["late"] = False
-        yield rows[FLAGGED_COLUMNS]
-        return
-    top = state.get[0] if state.exists else None
-    late = []
-    for seq in rows["seq"].tolist():
-        late.append(top is not None and seq < top)
-        top = seq if top is None else max(top, seq)
-    state.update((int(top),))
-    rows["late"] = late
-    yield rows[FLAGGED_COLUMNS]
+def arrival() -> Column:
+    """A command's place in the order in which the desk received it."""
+    return position(F.unix_micros(event_time("received_at")))
 
 
-FLAGGED_COLUMNS = DESK_COLUMNS + ["late"]
-
-
-def _state_tables(spark: SparkSession, snapshot: str, attempt: str | None) -> Tables:
-    base = load_tables(spark, snapshot, logs=False)
-    if attempt is None:
-        return base
-    return base.with_(**{n: spark.read.parquet(table_path(attempt, n))
-                         for n in ("booking", "room", "room_service")})
+def late_commands(commands: DataFrame, taken: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """``commands`` with the status LATE where a higher ``seq`` for the same
+    room was received earlier, and the highest ``seq`` per room after them.
+    ``taken`` holds (room_num, top) from before them."""
+    if taken is None:
+        taken = commands.sparkSession.createDataFrame([], "room_num long, top long")
+    # Commands without a room are never late; each is a window of its own.
+    alone = F.when(F.col("room_num").isNull(), F.col("seq"))
+    before = Window.partitionBy("room_num", alone).orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
+    highest = F.greatest("top", F.max("seq").over(before))
+    judged = (commands.join(taken, "room_num", "left")
+              .withColumn("status", F.when(F.col("seq") < highest, F.lit(LATE))).drop("top"))
+    tops = (taken.unionByName(commands.where("room_num is not null").select("room_num", F.col("seq").alias("top")))
+            .groupBy("room_num").agg(F.max("top").alias("top")))
+    return judged, tops
 
 
 def stream_desk_commands(spark: SparkSession, snapshot: str, source: str, out: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> str:
-    """Apply the desk stream in arrival order (received_at, then seq).
+    """Apply the desk stream in arrival order (received_at, then seq),
+    whatever the order in which its files come.
 
-    ``snapshot`` holds the starting stay tables. Results go under ``out``:
-    ``versions/`` lists committed micro-batches, and each committed attempt
-    folder holds that batch's ``outcomes`` and the stay tables after it
-    (the current room status table is the latest version's ``room``).
+    ``snapshot`` holds the starting stay tables. Each micro-batch commits a
+    version under ``out``: its outcomes and the stay tables after it (the
+    current room status table is the latest version's ``room``).
     """
     versions = Versions(spark, out)
-    stream = log_stream(spark, "desk_command", source, max_files_per_trigger).where(F.col("seq").isNotNull())
-    flagged = stream.groupBy("room_num").applyInPandasWithState(
-        flag_late, FLAGGED, LATE_STATE, "append", GroupStateTimeout.NoTimeout)
+    stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger)).select(*DESK_COLUMNS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if versions.attempt_of(batch_id) is not None:
+        if versions.has(batch_id):
             return
-        done = versions.attempts()
-        commands = batch
-        if done:
-            applied = spark.read.parquet(*[f"{a}/outcomes" for a in done]).select("seq")
-            commands = commands.join(applied, "seq", "left_anti")
-        commands = commands.dropDuplicates(["seq"]).withColumn(
-            "status", F.when(F.col("late"), F.lit(LATE))).drop("late").checkpoint()
-        tables = _state_tables(spark, snapshot, versions.latest_before(batch_id))
-        result = replay(tables, commands, arrival="received_at")
-        attempt = f"{out}/attempts/{batch_id}-{uuid.uuid4().hex}"
-        write_table(result.outcomes.select("seq", "op", "booking_id", "status"), f"{attempt}/outcomes")
-        for name in ("booking", "room", "room_service"):
-            write_table(getattr(result, name), table_path(attempt, name))
-        versions.commit(batch_id, attempt)
-
-    query = (flagged.writeStream.foreachBatch(apply_batch)
+        base, requests = versions.rewind(batch.checkpoint(), arrival())
+        tables = load_tables(spark, snapshot, logs=False)
+        if base is not None:
+            tables = tables.with_(**{n: versions.table(base, n) for n in ("booking", "room", "room_service")})
+        commands, tops = late_commands(requests, None if base is None else versions.table(base, "room_top"))
+        result = replay(tables, commands.checkpoint(), arrival="received_at")
+        versions.commit(batch_id, {"requests": requests, "outcomes": result.outcomes.select("seq", "op", "booking_id", "status")},
+                        {"booking": result.booking, "room": result.room, "room_service": result.room_service, "room_top": tops}, arrival())
+
+    query = (stream.writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
     return out
 
 
 def live_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    """All committed outcomes of a live desk or profile job."""
-    attempts = Versions(spark, out).attempts()
-    if not attempts:
-        raise LookupError(f"no committed micro-batch under {out}")
-    return spark.read.parquet(*[f"{a}/outcomes" for a in attempts])
+    """The outcome of every request that a live desk or profile job has taken."""
+    return Versions(spark, out).rows("outcomes")
 
 
 def live_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """A table as of the latest committed micro-batch of a live job."""
-    latest = Versions(spark, out).latest_before(1 << 62)
+    versions = Versions(spark, out)
+    latest = versions.latest()
     if latest is None:
         raise LookupError(f"no committed micro-batch under {out}")
-    return spark.read.parquet(table_path(latest, name))
+    return versions.table(latest, name)

@@ -1,52 +1,42 @@
 """Live merge of the profile log into the guest and staff tables.
 
-Each micro-batch is applied to the latest committed guest and staff tables
-by the same operator as the batch job, then committed as a new version.
-Requests already applied in an earlier micro-batch (repeated deliveries)
-are dropped first, and a restarted micro-batch that finds its commit does
-nothing, so no request is lost or applied twice.
+Each micro-batch is applied by the same operator as the batch job to the
+committed guest and staff tables that precede its first request, together
+with the requests already applied after that one, and committed as a new
+version. Each ``seq`` is taken once, and a restarted micro-batch that finds
+its version does nothing, so no request is lost or applied twice.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayledger.operators.profiles import apply_profile_changes
-from stayledger.sources.tables import load_tables, table_path, write_table
-from stayledger.streaming.desk import Versions
+from stayledger.sources.tables import load_tables
+from stayledger.streaming.desk import deduplicated
 from stayledger.streaming.sources import log_stream, run_available
+from stayledger.streaming.versions import Versions, position
 
 
 def stream_profile_changes(spark: SparkSession, snapshot: str, source: str, out: str, checkpoint: str,
                            max_files_per_trigger: int | None = None) -> str:
     """Upsert each micro-batch of profile requests into versioned guest and
-    staff tables under ``out``; micro-batches must arrive in seq order."""
+    staff tables under ``out``. Requests take effect in seq order, whatever
+    the order in which their files arrive."""
     versions = Versions(spark, out)
-    stream = log_stream(spark, "profile_change", source, max_files_per_trigger).where(F.col("seq").isNotNull())
+    stream = deduplicated(log_stream(spark, "profile_change", source, max_files_per_trigger))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if versions.attempt_of(batch_id) is not None:
+        if versions.has(batch_id):
             return
-        done = versions.attempts()
-        requests = batch.dropDuplicates(["seq"])
-        if done:
-            applied = spark.read.parquet(*[f"{a}/outcomes" for a in done]).select("seq")
-            requests = requests.join(applied, "seq", "left_anti")
+        base, requests = versions.rewind(batch.checkpoint(), position())
         requests = requests.checkpoint()
         tables = load_tables(spark, snapshot, logs=False)
-        previous = versions.latest_before(batch_id)
-        if previous is not None:
-            tables = tables.with_(guest=spark.read.parquet(table_path(previous, "guest")),
-                                  staff=spark.read.parquet(table_path(previous, "staff")))
+        if base is not None:
+            tables = tables.with_(guest=versions.table(base, "guest"), staff=versions.table(base, "staff"))
         result = apply_profile_changes(tables, requests)
-        attempt = f"{out}/attempts/{batch_id}-{uuid.uuid4().hex}"
-        write_table(result.outcomes, f"{attempt}/outcomes")
-        write_table(result.guest, table_path(attempt, "guest"))
-        write_table(result.staff, table_path(attempt, "staff"))
-        versions.commit(batch_id, attempt)
+        versions.commit(batch_id, {"requests": requests, "outcomes": result.outcomes},
+                        {"guest": result.guest, "staff": result.staff}, position())
 
     query = (stream.writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -1,0 +1,105 @@
+"""Committed versions of what a live job writes, one for each micro-batch.
+
+Requests must take effect in a fixed order, but their files may arrive in any
+order. Each version therefore records the positions of the first and the last
+request it applied. When a micro-batch holds a request older than some already
+applied, the job goes back to the version before that request and applies
+everything since then again, in order; the versions in between are undone by
+the new one. The final result is the same however the requests were delivered.
+
+A version is committed last, so a micro-batch that is run again after a
+restart either finds its version and does nothing, or starts over from the
+same earlier version.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from stayledger.sources.tables import table_path, write_table
+
+VERSION = "attempt string, start struct<at: bigint, seq: bigint>, top struct<at: bigint, seq: bigint>"
+
+
+def position(at: Column | None = None) -> Column:
+    """A request's place in the order of application: ``at``, then ``seq``."""
+    return F.struct((F.lit(None) if at is None else at).cast("bigint").alias("at"), F.col("seq").cast("bigint").alias("seq"))
+
+
+class Versions:
+    """The versions under the folder ``out``.
+
+    Rows that add up over all versions (outcomes, requests) are kept in one
+    dataset each, partitioned by attempt, and read with a join on the valid
+    attempts; tables that each version replaces have a folder per attempt.
+    """
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out = spark, out
+
+    def committed(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(f"{VERSION}, batch_id bigint").parquet(f"{self.out}/versions")
+        except AnalysisException:
+            return None
+
+    def has(self, batch_id: int) -> bool:
+        found = self.committed()
+        return found is not None and bool(found.where(F.col("batch_id") == batch_id).limit(1).count())
+
+    def valid(self) -> DataFrame | None:
+        """Versions that no later one has undone (one small row each)."""
+        found = self.committed()
+        if found is None:
+            return None
+        later = Window.orderBy(F.desc("batch_id")).rowsBetween(Window.unboundedPreceding, -1)
+        undone = F.min("start").over(later) <= F.col("top")
+        return found.withColumn("undone", F.coalesce(undone, F.lit(False))).where("not undone").drop("undone")
+
+    def latest(self) -> str | None:
+        found = self.committed()
+        row = None if found is None else found.orderBy(F.desc("batch_id")).select("attempt").first()
+        return row[0] if row else None
+
+    def rows(self, name: str, attempts: DataFrame | None = None) -> DataFrame:
+        """The dataset ``name`` as written by ``attempts`` (default: all valid ones)."""
+        attempts = self.valid() if attempts is None else attempts
+        if attempts is None:
+            raise LookupError(f"no committed micro-batch under {self.out}")
+        return (self.spark.read.parquet(f"{self.out}/{name}")
+                .join(attempts.select("attempt"), "attempt", "left_semi").drop("attempt"))
+
+    def table(self, attempt: str, name: str) -> DataFrame:
+        return self.spark.read.parquet(table_path(f"{self.out}/tables/{attempt}", name))
+
+    def rewind(self, new: DataFrame, place: Column) -> tuple[str | None, DataFrame]:
+        """The version to start from (None: the first snapshot) and all
+        requests to apply to it: ``new`` and those applied after its first."""
+        valid = self.valid()
+        first = new.agg(F.min(place)).first()[0]
+        if valid is None or first is None:
+            return self.latest(), new
+        bound = F.struct(F.lit(first["at"]).cast("bigint").alias("at"), F.lit(first["seq"]).cast("bigint").alias("seq"))
+        after = F.coalesce(F.col("top") > bound, F.lit(False))
+        again = valid.where(after)
+        if again.limit(1).count():
+            new = new.unionByName(self.rows("requests", again))
+        base = valid.where(~after).orderBy(F.desc("batch_id")).select("attempt").first()
+        return (base[0] if base else None), new
+
+    def commit(self, batch_id: int, rows: dict[str, DataFrame], tables: dict[str, DataFrame] | None = None,
+               place: Column | None = None) -> None:
+        """Write a version's rows and tables, then the version itself. With
+        ``place``, its ``requests`` give the positions it covers."""
+        attempt = f"batch-{batch_id}-{uuid.uuid4().hex}"
+        for name, df in rows.items():
+            write_table(df, f"{self.out}/{name}/attempt={attempt}")
+        for name, df in (tables or {}).items():
+            write_table(df, table_path(f"{self.out}/tables/{attempt}", name))
+        start, top = (None, None) if place is None else rows["requests"].agg(F.min(place), F.max(place)).first()
+        write_table(self.spark.createDataFrame([(attempt, start, top)], VERSION).coalesce(1),
+                    f"{self.out}/versions/batch_id={batch_id}")

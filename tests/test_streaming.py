@@ -128,3 +128,38 @@ def test_no_command_is_lost_when_the_newest_file_comes_first(spark, sf001):
     assert spark.read.parquet(f"{out}/late").count() == late.count()
     services = distinct.where("op = 'service' and staff_id is not null")
     assert live.current_service_totals(spark, f"{out}/totals").agg(F.sum("commands")).first()[0] == services.count()
+
+
+def _newest_first(spark, root, name, order, run):
+    """Deliver the log in three files, newest first, and resume ``run`` after each."""
+    source = run_folder(spark, f"test_{name}_newest_first")
+    ranked = scan_table(spark, root, name).withColumn("_part", F.ntile(3).over(Window.orderBy(*order)))
+    for part in (3, 2, 1):
+        write_table(ranked.where(F.col("_part") == part).drop("_part"), f"{source}/part-{part}")
+        run(source)
+
+
+def test_live_desk_goes_back_for_commands_delivered_late(spark, sf001):
+    out = run_folder(spark, "test_live_desk_back")
+    _newest_first(spark, sf001, "desk_command", ["received_at", "seq"],
+                  lambda source: live.stream_desk_commands(spark, sf001, source, f"{out}/out", f"{out}/ck"))
+    model, desk = stream_model(sf001)
+    rows = live.live_outcomes(spark, f"{out}/out").collect()
+    assert len(rows) == len(model)
+    assert {r.seq: (r.op, r.booking_id, r.status) for r in rows} == {
+        s: (o["op"], o["booking_id"], o["status"]) for s, o in model.items()}
+    room = {r.room_num: r.room_status for r in live.live_table(spark, f"{out}/out", "room").collect()}
+    assert room == {k: r["room_status"] for k, r in desk.rooms.items()}
+
+
+def test_live_profiles_go_back_for_requests_delivered_late(spark, sf001):
+    out = run_folder(spark, "test_live_profiles_back")
+    _newest_first(spark, sf001, "profile_change", ["seq"],
+                  lambda source: live_profiles.stream_profile_changes(spark, sf001, source, f"{out}/out", f"{out}/ck"))
+    model, tables = profile_model(sf001)
+    rows = live.live_outcomes(spark, f"{out}/out").collect()
+    assert len(rows) == len(model)
+    assert {r.seq: (r.action, r.status, r.guest_id, r.staff_id) for r in rows} == {
+        s: (o["action"], o["status"], o["guest_id"], o["staff_id"]) for s, o in model.items()}
+    staff = {r.staff_id: r.position for r in live.live_table(spark, f"{out}/out", "staff").collect()}
+    assert staff == {k: v["position"] for k, v in tables["staff"].items()}
