@@ -11,6 +11,7 @@ once, for the smallest of those documents.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.fmindex import FMIndex
 from stayledger.llm.shared import copied_if_small, written
-from stayledger.llm.words import mixed, run_hashes, split_words, word_hashes
+from stayledger.llm.words import mixed, run_hashes, word_hashes
 
 # Different passages in one shard's index, about.
 SHARD_PASSAGES = 20_000
@@ -80,6 +81,10 @@ _PASSAGE_NAMES = ["anchor", "content", "doc_id", "start", "windows"]
 _PASSAGE_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()]
 
 
+def _hashed(texts: pa.Array) -> Iterator[np.ndarray]:
+    return word_hashes(x.as_py() for x in texts)
+
+
 def _signed(x: np.ndarray) -> np.ndarray:
     return x.view(np.int64)
 
@@ -88,8 +93,8 @@ def all_passages(docs: DataFrame, window: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in _PASSAGE_NAMES]
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                anchor, content, start, windows = passages_of(word_hashes(split_words(text.as_py())), window)
+            for doc_id, words in zip(batch.column(0).to_pylist(), _hashed(batch.column(1)), strict=True):
+                anchor, content, start, windows = passages_of(words, window)
                 for column, values in zip(columns, (_signed(anchor), _signed(content), np.full(len(start), doc_id), start, windows), strict=True):
                     column.append(values)
             yield _rows(_PASSAGE_NAMES, columns, _PASSAGE_TYPES)
@@ -111,8 +116,7 @@ def _single_windows(docs: DataFrame, hot: DataFrame, window: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in _PASSAGE_NAMES]
-            for doc_id, text, passages in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                words = word_hashes(split_words(text.as_py()))
+            for doc_id, words, passages in zip(batch.column(0).to_pylist(), _hashed(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 grams = run_hashes(words, gram)
                 start = np.concatenate([np.arange(p["start"], p["start"] + p["windows"]) for p in passages])
                 anchor = mixed(grams[start] * np.uint64(3) + grams[start + window - gram])
@@ -185,8 +189,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     def cut(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
-                words = word_hashes(split_words(text.as_py()))
+            for doc_id, words, wanted in zip(batch.column(0).to_pylist(), _hashed(batch.column(1)), batch.column(2).to_pylist(), strict=True):
                 rows += [(p["anchor"] % shards, p["anchor"], p["content"], doc_id, words[p["start"]:p["start"] + p["windows"] + window - 1].tobytes()) for p in wanted]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], names=names)
