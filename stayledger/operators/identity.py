@@ -70,3 +70,23 @@ def guest_lifetime_value(t: Tables) -> DataFrame:
                  coalesce_zero(F.sum("revenue")).alias("revenue"),
                  F.min("first_check_in").alias("first_check_in"),
                  F.max("last_check_in").alias("last_check_in")))
+
+
+def merge_guests(guest: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The guest table with one record for each cluster, and ``merged_records``.
+
+    The record with the smallest id stays. Where it has no value, it takes
+    that of the next record that has one; an empty text is a value.
+    """
+    others = [c for c in guest.columns if c != "guest_id"]
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("guest_id"))).alias(c) for c in others]
+    return (guest.join(clusters, "guest_id").groupBy(F.col("cluster_id").alias("guest_id"))
+            .agg(*first, F.count(F.lit(1)).alias("merged_records")))
+
+
+def repoint_stays(booking: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Bookings of merged guests under the record that stays; bookings without
+    a known guest keep what they name."""
+    moved = clusters.where("guest_id <> cluster_id")
+    return (booking.join(moved, "guest_id", "left")
+            .withColumn("guest_id", F.coalesce("cluster_id", "guest_id")).select(booking.columns))

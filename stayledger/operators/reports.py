@@ -12,7 +12,7 @@ sort-merge join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.expressions import (
@@ -88,6 +88,34 @@ def billing(t: Tables) -> DataFrame:
     return billing_detail(t).select(*BILL_COLUMNS)
 
 
+def rate_periods(rates: DataFrame) -> DataFrame:
+    """(type_key, rate, valid_from, valid_to): when each rate was in force,
+    ``valid_to`` excluded and NULL for the current one. Of several rates from
+    one moment on, the one entered last (highest ``rate_id``) counts."""
+    per_start = (rates.groupBy(type_key("room_type").alias("type_key"), "valid_from")
+                 .agg(F.max_by("daily_cost", "rate_id").alias("rate")))
+    following = F.lead("valid_from").over(Window.partitionBy("type_key").orderBy("valid_from"))
+    return per_start.withColumn("valid_to", following)
+
+
+def billing_at_past_rates(t: Tables, rates: DataFrame) -> DataFrame:
+    """Bills at the daily rate in force at check-out, so that a new rate
+    leaves past stays as they were billed.
+
+    Open stays, and stays that ended before their type's first rate, have no
+    daily cost, room charges or total.
+    """
+    periods = broadcast_if(rate_periods(rates), fits(rates))
+    bills = billing_detail(t).withColumn("type_key", type_key("rate_type"))
+    in_force = ((bills.type_key == periods.type_key) & (F.col("check_out") >= F.col("valid_from"))
+                & (F.col("valid_to").isNull() | (F.col("check_out") < F.col("valid_to"))))
+    room_charges = money(F.col("billed_days") * F.col("rate"))
+    return (bills.join(periods, in_force, "left")
+            .select("booking_id", F.col("rate").alias("daily_cost"), room_charges.alias("room_charges"),
+                    "room_service_charges", "misc_charges",
+                    money(room_charges + F.col("room_service_charges") + F.col("misc_charges")).alias("total_charges")))
+
+
 def reservation(t: Tables) -> DataFrame:
     """One row per stay whose guest, room and room type all exist."""
     rooms = priced_rooms(t).select("room_num", "room_type")
@@ -146,6 +174,41 @@ def revenue_pivot(t: Tables) -> DataFrame:
     ])
 
 
+def name_views(t: Tables) -> None:
+    """Make the reports readable in SQL as ``Reservation``, ``Billing``,
+    ``EmptyRoomList`` and ``OccupiedRoomList``, in any letter case, for the
+    rest of the session."""
+    for name, report in (("Reservation", reservation), ("Billing", billing),
+                         ("EmptyRoomList", empty_rooms), ("OccupiedRoomList", occupied_rooms)):
+        report(t).createOrReplaceTempView(name)
+
+
+# Every listed room with its stays and what they brought, from the named views.
+# Stays are summed by room before the join, so a busy room sends one row a task.
+ROOM_SHEET = """
+WITH listed AS (
+  SELECT room_num, room_type, daily_cost, false AS occupied FROM EmptyRoomList
+  UNION ALL
+  SELECT room_num, room_type, daily_cost, true AS occupied FROM OccupiedRoomList
+), per_room AS (
+  SELECT r.room_num, count(*) AS stays, count_if(r.check_out_time IS NULL) AS open_stays,
+         sum(b.total_charges) AS revenue
+  FROM Reservation r LEFT JOIN Billing b ON b.booking_id = r.booking_id
+  GROUP BY r.room_num
+)
+SELECT room_num, room_type, daily_cost, occupied,
+       coalesce(stays, 0) AS stays, coalesce(open_stays, 0) AS open_stays,
+       CAST(coalesce(revenue, 0) AS DECIMAL(18,2)) AS revenue
+FROM listed LEFT JOIN per_room USING (room_num)
+"""
+
+
+def room_sheet(spark: SparkSession, t: Tables) -> DataFrame:
+    """All rooms of the two room lists with number of stays and revenue."""
+    name_views(t)
+    return spark.sql(ROOM_SHEET)
+
+
 REVENUE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION revenue_from_type(rtype STRING)
 RETURNS DECIMAL(18,2)
@@ -253,3 +316,41 @@ SELECT b.booking_id, b.room_num, b.guest_id, b.check_in, g.fname, g.lname,
 FROM (SELECT DISTINCT * FROM booking) b LEFT JOIN guest g ON g.guest_id = b.guest_id
 WHERE b.check_out IS NULL
 """
+
+BILLING_AT_PAST_RATES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM booking),
+s AS (SELECT booking_id, sum(service_cost) AS cost FROM (SELECT DISTINCT * FROM room_service) GROUP BY booking_id),
+priced AS (
+  SELECT b.booking_id, date_sub('day', b.check_in, b.check_out) + 1 AS days, b.misc_charges,
+         CAST(coalesce(s.cost, 0) AS DECIMAL(18,2)) AS service,
+         (SELECT h.daily_cost FROM rate_history h
+          WHERE lower(h.room_type) = lower(r.room_type) AND h.valid_from <= b.check_out
+          ORDER BY h.valid_from DESC, h.rate_id DESC LIMIT 1) AS daily_cost
+  FROM b JOIN room r ON r.room_num = b.room_num
+  JOIN room_type t ON lower(t.room_type) = lower(r.room_type)
+  LEFT JOIN s ON s.booking_id = b.booking_id
+)
+SELECT booking_id, daily_cost, CAST(days * daily_cost AS DECIMAL(18,2)) AS room_charges,
+       service AS room_service_charges, misc_charges,
+       CAST(days * daily_cost + service + misc_charges AS DECIMAL(18,2)) AS total_charges
+FROM priced
+"""
+
+ROOM_SHEET_SQL = """
+WITH b AS (SELECT DISTINCT * FROM booking),
+s AS (SELECT booking_id, sum(service_cost) AS cost FROM (SELECT DISTINCT * FROM room_service) GROUP BY booking_id),
+stays AS (
+  SELECT b.room_num, b.booking_id, b.check_out,
+         (date_sub('day', b.check_in, b.check_out) + 1) * t.daily_cost + coalesce(s.cost, 0) + b.misc_charges AS total
+  FROM b JOIN guest g ON g.guest_id = b.guest_id JOIN room r ON r.room_num = b.room_num
+  JOIN room_type t ON lower(t.room_type) = lower(r.room_type)
+  LEFT JOIN s ON s.booking_id = b.booking_id
+)
+SELECT r.room_num, r.room_type, t.daily_cost, r.room_status AS occupied, count(x.booking_id) AS stays,
+       count(*) FILTER (WHERE x.booking_id IS NOT NULL AND x.check_out IS NULL) AS open_stays,
+       CAST(coalesce(sum(x.total), 0) AS DECIMAL(18,2)) AS revenue
+FROM room r JOIN room_type t ON lower(t.room_type) = lower(r.room_type)
+LEFT JOIN stays x ON x.room_num = r.room_num
+WHERE r.room_status IS NOT NULL
+GROUP BY r.room_num, r.room_type, t.daily_cost, r.room_status
+"""

@@ -24,7 +24,7 @@ from stayledger.operators import (
 )
 from stayledger.plans import ingest, runs
 from stayledger.session import run_folder
-from stayledger.sources.tables import load_tables, table_path, write_table
+from stayledger.sources.tables import load_tables, scan_table, table_path, write_table
 from stayledger.streaming import desk as live
 from stayledger.streaming import profiles as live_profiles
 
@@ -44,6 +44,30 @@ def billing_report(spark: SparkSession, root: str) -> DataFrame:
     return _persist(spark, reports.billing(_tables(spark, root)), "billing_report", "billing")
 
 
+def rate_card_history_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Per-booking bill at the daily rate in force at check-out."""
+    return reports.billing_at_past_rates(_tables(spark, root), scan_table(spark, root, "rate_history"))
+
+
+def front_desk_views_in_sql(spark: SparkSession, root: str) -> DataFrame:
+    """A sheet of all rooms from the four views, which stay readable by name."""
+    return reports.room_sheet(spark, _tables(spark, root))
+
+
+def merge_duplicate_guests(spark: SparkSession, root: str) -> DataFrame:
+    """Write guest and booking tables in which each person has one record.
+    Returns the new guests with the records merged and their stays."""
+    t = _tables(spark, root)
+    clusters = _persist(spark, identity.guest_clusters(t), "merge_duplicate_guests", "clusters")
+    merged = _persist(spark, identity.merge_guests(t.guest, clusters), "merge_duplicate_guests", "merged")
+    folder = run_folder(spark, "merge_duplicate_guests")
+    write_table(merged.select(t.guest.columns), table_path(folder, "guest"))
+    write_table(identity.repoint_stays(t.booking, clusters), table_path(folder, "booking"))
+    stays = scan_table(spark, folder, "booking").groupBy("guest_id").agg(F.count(F.lit(1)).alias("bookings"))
+    return (merged.join(stays, "guest_id", "left")
+            .select(*t.guest.columns, "merged_records", F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings")))
+
+
 def reservation_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.reservation(_tables(spark, root))
 

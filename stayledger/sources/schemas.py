@@ -89,6 +89,13 @@ PROFILE_CHANGE = StructType(
     + [StructField("position", StringType())]
 )
 
+RATE_HISTORY = StructType([
+    StructField("rate_id", LongType()),
+    StructField("room_type", StringType()),
+    StructField("daily_cost", MONEY),
+    StructField("valid_from", TimestampNTZType()),
+])
+
 SCHEMAS = {
     "room_type": ROOM_TYPE,
     "room": ROOM,
@@ -98,6 +105,7 @@ SCHEMAS = {
     "room_service": ROOM_SERVICE,
     "desk_command": DESK_COMMAND,
     "profile_change": PROFILE_CHANGE,
+    "rate_history": RATE_HISTORY,
 }
 
 # The key of each table; the two logs are keyed by their issue order.
@@ -110,6 +118,7 @@ KEYS = {
     "room_service": "service_id",
     "desk_command": "seq",
     "profile_change": "seq",
+    "rate_history": "rate_id",
 }
 
 STAY_TABLES = ["room_type", "room", "guest", "staff", "booking", "room_service"]
