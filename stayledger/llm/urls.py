@@ -2,12 +2,13 @@
 
 The vocabulary holds strict terms, of which one blocks a url, and soft terms,
 which block it only when several different ones occur. An Aho-Corasick
-automaton finds all terms in one pass over host and path; a hit counts only
+automaton finds all terms in one pass over the whole url; a hit counts only
 where it stands between characters that are neither letters nor digits.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import ahocorasick
@@ -26,6 +27,8 @@ SOFT_TERMS = ("ads", "adult", "banner", "bet", "bets", "bonus", "cheap", "clicks
               "pills", "popup", "promo", "replica", "sex", "sexy", "spam", "torrent", "track", "tracker", "tracking",
               "webcam", "win", "winner", "x")
 
+_TAIL = re.compile("[?#]")
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end,
@@ -49,9 +52,10 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def term_hits(text: Column, strict: Sequence[str], soft: Sequence[str]) -> Column:
+def term_hits(url: Column, strict: Sequence[str], soft: Sequence[str]) -> Column:
     """struct(strict_hits, soft_terms): occurrences of strict terms and number
-    of different soft terms in lower-cased ``text``."""
+    of different soft terms in a lower-cased ``url``. Soft terms of one letter
+    don't count after the first ``?`` or ``#``, where values like ``ref=x`` are common."""
     weight = {t.lower(): 0 for t in soft} | {t.lower(): 1 for t in strict}
 
     def count(texts: pd.Series) -> pd.DataFrame:
@@ -66,6 +70,8 @@ def term_hits(text: Column, strict: Sequence[str], soft: Sequence[str]) -> Colum
                 first = last - len(term) + 1
                 if (first and text[first - 1].isalnum()) or text[last + 1:last + 2].isalnum():
                     continue
+                if len(term) == 1 and not is_strict and _TAIL.search(text, 0, first):
+                    continue
                 if is_strict:
                     strict_hits += 1
                 else:
@@ -75,7 +81,7 @@ def term_hits(text: Column, strict: Sequence[str], soft: Sequence[str]) -> Colum
 
     if not weight:
         return F.struct(F.lit(0).alias("strict_hits"), F.lit(0).alias("soft_terms"))
-    return F.pandas_udf(count, "strict_hits int, soft_terms int")(text)
+    return F.pandas_udf(count, "strict_hits int, soft_terms int")(url)
 
 
 def judge_urls(df: DataFrame, allow: Sequence[str], block: Sequence[str], url: str = "url", strict: Sequence[str] = STRICT_TERMS,
@@ -88,7 +94,7 @@ def judge_urls(df: DataFrame, allow: Sequence[str], block: Sequence[str], url: s
     """
     host, path = url_host(df[url]), url_path(df[url])
     made = ("host", "path", "rule", "verdict", "strict_hits", "soft_terms")
-    hits = term_hits(F.lower(F.concat(host, path)), strict, soft)
+    hits = term_hits(F.lower(F.coalesce(df[url], F.lit(""))), strict, soft)
     judged = df.select(*(df[c] for c in df.columns if c not in made), host.alias("host"), path.alias("path"), hits.alias("_hits"))
     bad = (F.col("_hits.strict_hits") > 0) | (F.col("_hits.soft_terms") >= soft_limit)
     judged = judged.withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allow, *block]))
