@@ -33,7 +33,7 @@ GROUP_CHARS = 1_000_000
 _NO_PAIR = np.iinfo(np.int64).max
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte: the byte's own
     Latin-1 character where it is printable, else the next one from 256 on."""
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -53,7 +53,7 @@ class WordPairEncoder:
         self._special = regex.compile("(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self._words = regex.compile(r"\n|" + split["pattern"]["Regex"])
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         missing = -1
         self._inner = np.array([vocab.get(s, missing) for s in symbols], np.int64)
         self._last = np.array([vocab.get(s + self._end, missing) for s in symbols], np.int64)

@@ -8,15 +8,17 @@ operator made, so that two runs or two corpora can be compared cheaply.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from hashlib import sha256
 from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayledger.llm import bpe, exact, packing, pages, passages, quality, sharding, similar, urls, vectors
+from stayledger.llm import alignment, bpe, exact, negatives, packing, pages, passages, quality, sharding, similar, toxicity, urls, vectors
 from stayledger.llm.shared import table, written
 from stayledger.llm.words import split_words
 
@@ -114,3 +116,47 @@ def unrepeated_words(spark: SparkSession, root: str) -> DataFrame:
 
     docs = passages.with_spans(table(spark, root, "documents").select("doc_id", "text"), 50)
     return docs.select("doc_id", "text", "spans").mapInArrow(run, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding. A seventh of the labels is
+    moved on by one, so that near vectors of another label exist."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine(table(spark, root, "embeddings").withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def _groups_digest() -> Callable[[alignment.Aligned], tuple[str]]:
+    strings: list[str] = []
+
+    def digest(found: alignment.Aligned) -> tuple[str]:
+        if not len(found.a):
+            return ("",)
+        if not strings:  # each id with what follows it: the next id, the other side or the next group
+            strings.extend(f"{i}{mark}" for i in range(1 << 16) for mark in ",|;")
+        ids, side = np.r_[found.a, found.b], np.r_[found.group_a * 2, found.group_b * 2 + 1]
+        order = np.argsort(side, kind="stable")
+        ids, side = ids[order], side[order]
+        mark = np.r_[np.where(side[1:] == side[:-1], 0, 1 + side[:-1] % 2), 0]
+        return (sha256("".join(map(strings.__getitem__, (ids * 3 + mark).tolist()))[:-1].encode()).hexdigest(),)
+
+    return digest
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document: numbers of
+    tokens, groups and links, and a digest of the groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as f:
+        pieces = spark.sparkContext.broadcast(f.read())
+    levels = spark.sparkContext.broadcast(bpe.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json")))
+    return alignment.align_documents(
+        table(spark, root, "documents"), lambda: alignment.ByteLevel(levels.value), lambda: alignment.Pieces(pieces.value),
+        extra=T.StructType([T.StructField("groups_sha256", T.StringType())]), describe=_groups_digest())
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document from a model of the labelled ones, a
+    quarter of all documents held out."""
+    docs, apart = table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.learn(docs, table(spark, root, "labels").where(~apart))
+    return toxicity.score_texts(docs, model).select("doc_id", apart.alias("held_out"), "score", "predicted")

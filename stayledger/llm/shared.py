@@ -30,3 +30,12 @@ def copied_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def sample_by_key(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if there are fewer: those whose
+    hashed keys are lowest. The same keys are taken in every run."""
+    total = df.count()
+    if total <= rows:
+        return df
+    return df.where(F.xxhash64(key) < F.lit(int(rows / total * 2.0 ** 64) - (1 << 63)))
