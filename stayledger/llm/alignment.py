@@ -27,7 +27,7 @@ from stayledger.llm.bpe import byte_symbols, pa_schema
 from stayledger.llm.shared import written
 
 # Characters of a chunk.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 # How byte-level vocabularies cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 

@@ -25,8 +25,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Pieces of text between spaces whose ids a worker keeps.
-CACHED = 600_000
+# Bytes of the cache of pieces of text between spaces with their ids, and characters of the longest piece in it.
+CACHED_BYTES, CACHED_CHARS = 120_000_000, 64
+# Bytes that a cached piece takes beside its characters: two objects and its place.
+PIECE_BYTES = 190
 # Texts are encoded in groups of about this many characters.
 GROUP_CHARS = 1_000_000
 
@@ -66,6 +68,7 @@ class WordPairEncoder:
         self._keys, self._ranks, self._made = keys[order], order.astype(np.int64), made[order]
         self.tokens = {i: t for t, i in (vocab | self.specials).items()}
         self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in their order, and the word each id is of.
@@ -112,8 +115,8 @@ class WordPairEncoder:
         # Characters are lowered one by one, so a sigma keeps its inner form at a word's end.
         return self._words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Add the ids of ``pieces``, which hold no line end, to the cache."""
+    def _ids_of(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of ``pieces``, which hold no line end."""
         words = self._words_of("\n".join(pieces))
         is_end = np.fromiter(map("\n".__eq__, words), bool, len(words))
         piece_of_word = np.cumsum(is_end)[~is_end]
@@ -121,13 +124,14 @@ class WordPairEncoder:
         counts = np.bincount(piece_of_word[word], minlength=len(pieces)) if len(word) else np.zeros(len(pieces), int)
         ends = [0, *(np.cumsum(counts) * 4).tolist()]
         data = ids.astype("<u4").tobytes()
-        self._known.update(zip(pieces, map(data.__getitem__, map(slice, ends, ends[1:])), strict=True))
+        return dict(zip(pieces, map(data.__getitem__, map(slice, ends, ends[1:])), strict=True))
 
-    def _learn_special(self, piece: str) -> None:
+    def _ids_with_special(self, piece: str) -> bytes:
         """A piece that may hold special tokens, which stand for themselves."""
         parts = [p for p in self._special.split(piece) if p]
-        self._learn([p for p in parts if p not in self.specials])
-        self._known[piece] = b"".join(np.uint32(self.specials[p]).tobytes() if p in self.specials else self._known[p] for p in parts)
+        plain = [p for p in parts if p not in self.specials]
+        known = self._ids_of(plain) if plain else {}
+        return b"".join(np.uint32(self.specials[p]).tobytes() if p in self.specials else known[p] for p in parts)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order; a null text has none."""
@@ -143,19 +147,22 @@ class WordPairEncoder:
         yield from self._encode(group)
 
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
-        new = set(chain.from_iterable(group)).difference(self._known)
-        if len(self._known) + len(new) > CACHED:
+        if self._known_bytes > CACHED_BYTES:
             self._known.clear()
-            new = set(chain.from_iterable(group))
+            self._known_bytes = 0
+        new = set(chain.from_iterable(group)).difference(self._known)
         joined = "\n".join(new)
         special = [p for p in new if any(s in p for s in self.specials)] if any(s in joined for s in self.specials) else []
         new.difference_update(special)
-        if new:
-            self._learn(list(new))
-        for piece in special:
-            self._learn_special(piece)
-        of = self._known.__getitem__
+        found = self._ids_of(list(new)) if new else {}
+        found.update((p, self._ids_with_special(p)) for p in special)
+        # Long pieces hardly come again; they are known for this group only.
+        long = {p: found.pop(p) for p in [p for p in found if len(p) > CACHED_CHARS]}
+        self._known.update(found)
+        self._known_bytes += len(found) * PIECE_BYTES + sum(map(len, found)) * 2 + sum(map(len, found.values()))
+        known = self._known.__getitem__
         for parts in group:
+            of = (lambda p: long[p] if p in long else known(p)) if not long.keys().isdisjoint(parts) else known
             yield np.frombuffer(b"".join(map(of, parts)), "<u4")
 
     def decode(self, ids: Iterable[int]) -> str:
