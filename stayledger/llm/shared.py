@@ -11,13 +11,22 @@ from stayledger.session import run_folder
 # A side of a join is copied to every executor up to this many bytes, counted
 # on its written rows; a larger one is joined by a shuffle.
 MAX_COPIED_BYTES = 32 << 20
+# Rows that a Python worker gets at once: the setting, and its value while a table is written.
+ROWS_AT_ONCE, WRITTEN_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back: it is
-    computed once, and a lost executor's part is read again."""
+    computed once, and a lost executor's part is read again. Meanwhile Python
+    workers get few rows at once, since a row may hold a long text."""
+    conf = df.sparkSession.conf
     path = run_folder(df.sparkSession, f"corpus/{name}")
-    df.write.parquet(path)
+    rows = int(conf.get(ROWS_AT_ONCE))
+    conf.set(ROWS_AT_ONCE, str(min(rows, WRITTEN_AT_ONCE) if rows > 0 else WRITTEN_AT_ONCE))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(ROWS_AT_ONCE, str(rows))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
