@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from stayledger.llm.shared import copied_if_small, written
 from stayledger.llm.words import mixed, run_hashes, word_hashes
 
 # Different passages in one shard's index, about.
-SHARD_PASSAGES = 20_000
+SHARD_PASSAGES = 5_000
 # An anchor with more different passages than this is dealt anew by the ends of each window.
 HOT_PASSAGES = 2_000
 
@@ -105,7 +104,7 @@ def all_passages(docs: DataFrame, window: int) -> DataFrame:
 def _with_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``docs`` with the list of wanted passages of each document."""
     listed = written(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "content", "start", "windows")).alias("passages")), "wanted-passages")
-    return docs.join(copied_if_small(listed, 400), "doc_id").select("doc_id", "text", "passages")
+    return docs.join(copied_if_small(listed, 50, "passages", 40), "doc_id").select("doc_id", "text", "passages")
 
 
 def _single_windows(docs: DataFrame, hot: DataFrame, window: int) -> DataFrame:
@@ -236,14 +235,24 @@ def with_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     Null and short texts have none. Rows that repeat a doc_id are one document
     and keep their text. A column named ``spans`` is replaced."""
     spans = written(repeated_spans(docs.select("doc_id", "text"), window), "spans")
-    return docs.drop("spans").join(copied_if_small(spans, 100), "doc_id", "left")
+    return docs.drop("spans").join(copied_if_small(spans, 50, "spans", 20), "doc_id", "left")
 
 
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """``docs`` with their text freed of the words that ``repeated_spans`` names."""
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([without_spans(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
-
     marked = with_spans(docs, window)
-    return marked.withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans"))).drop("spans")
+    schema = docs.drop("spans").schema
+    place = schema.names.index("text")
+
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):  # so that a part of the texts is copied at once
+                part = batch.slice(start, 500)
+                spans = part.column(len(schema)).to_pylist()
+                columns = part.columns[:-1]
+                if any(spans):
+                    texts = [without_spans(t.as_py(), s) for t, s in zip(columns[place], spans, strict=True)]
+                    columns[place] = pa.array(texts, columns[place].type)
+                yield pa.record_batch(columns, names=schema.names)
+
+    return marked.select(*schema.names, "spans").mapInArrow(run, schema)

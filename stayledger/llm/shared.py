@@ -30,11 +30,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def copied_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
-    """``df``, a written table, marked for broadcast when its rows, taken as
-    ``row_bytes`` each, stay within ``MAX_COPIED_BYTES``."""
+def copied_if_small(df: DataFrame, row_bytes: int, lists: str | None = None, item_bytes: int = 0) -> DataFrame:
+    """``df``, a written table, marked for broadcast when its rows stay within
+    ``MAX_COPIED_BYTES``: each takes ``row_bytes``, and ``item_bytes`` more for
+    every item of its column ``lists``."""
     rows = MAX_COPIED_BYTES // row_bytes
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    if df.limit(rows + 1).count() > rows:
+        return df
+    size = df.agg(F.sum(F.lit(row_bytes) + F.coalesce(F.size(lists), F.lit(0)) * item_bytes)).first()[0] if lists else 0
+    return F.broadcast(df) if (size or 0) <= MAX_COPIED_BYTES else df
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
