@@ -403,19 +403,25 @@ def stream_service_totals_by_staff(spark: SparkSession, root: str) -> DataFrame:
     return live.current_service_totals(spark, f"{base}/sink")
 
 
+def _live_desk(spark: SparkSession, root: str, job: str) -> str:
+    base = _stream_folder(spark, job, root)
+    return live.stream_desk_commands(spark, root, table_path(root, "desk_command"), f"{base}/out", f"{base}/checkpoint")
+
+
 def stream_desk_commands(spark: SparkSession, root: str) -> DataFrame:
     """The desk log applied in arrival order as a stream over the snapshot."""
-    base = _stream_folder(spark, "stream_desk_commands", root)
-    live.stream_desk_commands(spark, root, table_path(root, "desk_command"), f"{base}/out",
-                              f"{base}/checkpoint")
-    return live.live_outcomes(spark, f"{base}/out")
+    return live.live_table(spark, _live_desk(spark, root, "stream_desk_commands"), "outcomes")
+
+
+def stream_billing(spark: SparkSession, root: str) -> DataFrame:
+    """The bill of every stay, kept current while desk commands arrive."""
+    return live.live_table(spark, _live_desk(spark, root, "stream_billing"), "billing")
 
 
 def stream_profile_changes(spark: SparkSession, root: str) -> DataFrame:
     base = _stream_folder(spark, "stream_profile_changes", root)
-    live_profiles.stream_profile_changes(spark, root, table_path(root, "profile_change"), f"{base}/out",
-                                         f"{base}/checkpoint")
-    return live.live_outcomes(spark, f"{base}/out")
+    out = live_profiles.stream_profile_changes(spark, root, table_path(root, "profile_change"), f"{base}/out", f"{base}/checkpoint")
+    return live_profiles.live_table(spark, out, "outcomes")
 
 
 def occupancy_forecast(spark: SparkSession, root: str) -> DataFrame:

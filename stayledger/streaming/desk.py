@@ -8,22 +8,23 @@ heartbeats: they move event time forward (closing windows) but are never
 counted.
 
 ``stream_desk_commands`` applies the log in the order in which the desk
-received it, by the same replay as the batch job. Each version of its tables
-holds the highest ``seq`` taken so far per room, which tells late commands. It
-is part of the version, not of the state store, since a command delivered
-behind later ones takes the job back to an earlier version.
+received it, by the same replay as the batch job. Commands may be delivered in
+any order, so each micro-batch is added to a landed log first; then the rooms
+that it touches, with all rooms and stays linked to them, are replayed from
+the snapshot, and their rows replace earlier ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.expressions import elapsed_seconds, event_time, wall_clock
 from stayledger.operators.replay import LATE, replay
-from stayledger.sources.tables import load_tables
+from stayledger.operators.reports import billing
+from stayledger.sources.tables import Tables, load_tables
+from stayledger.streaming.changes import BASE, current_rows, delivered, write_rows
 from stayledger.streaming.sources import log_stream, run_available
-from stayledger.streaming.versions import Versions, position
 
 DESK_COLUMNS = ["seq", "ts", "received_at", "op", "room_num", "guest_id", "booking_id",
                 "staff_id", "description", "amount"]
@@ -94,24 +95,18 @@ def stream_service_totals_by_staff(spark: SparkSession, source: str, sink: str,
     """Running count and amount of service commands per staff member.
 
     Totals live in the state store; every micro-batch writes the rows it
-    changed and then commits them (a batch re-run after a restart finds its
-    commit and writes nothing).
+    changed.
     :func:`current_service_totals` reads the latest total per staff id. The
     aggregate is partial per task, so the hot staff id costs one row per
     task in the shuffle.
     """
-    versions = Versions(spark, sink)
     stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger))
     totals = (stream.where((F.col("op") == "service") & F.col("staff_id").isNotNull())
               .groupBy("staff_id")
               .agg(F.count(F.lit(1)).alias("commands"),
                    F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(20,2)")).alias("amount_total")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not versions.has(batch_id):
-            versions.commit(batch_id, {"totals": batch.withColumn("batch_id", F.lit(batch_id))})
-
-    query = (totals.writeStream.outputMode("update").foreachBatch(write)
+    query = (totals.writeStream.outputMode("update").foreachBatch(lambda batch, n: write_rows(batch, sink, "totals", n) and None)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
     return sink
@@ -119,37 +114,40 @@ def stream_service_totals_by_staff(spark: SparkSession, source: str, sink: str,
 
 def current_service_totals(spark: SparkSession, sink: str) -> DataFrame:
     """The latest running totals per staff id written by the totals stream."""
-    versions = Versions(spark, sink)
-    if versions.committed() is None:
+    if delivered(spark, sink, "totals") is None:
         return spark.createDataFrame([], "staff_id long, commands long, amount_total decimal(20,2)")
-    rows = versions.rows("totals")
-    latest = rows.groupBy("staff_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(latest, ["staff_id", "batch_id"]).select(
-        "staff_id", "commands", F.col("amount_total").cast("decimal(20,2)").alias("amount_total"))
+    return current_rows(spark, sink, "totals", "staff_id").withColumn("amount_total", F.col("amount_total").cast("decimal(20,2)"))
 
 
 # Live replay ---------------------------------------------------------------
 
-def arrival() -> Column:
-    """A command's place in the order in which the desk received it."""
-    return position(F.unix_micros(event_time("received_at")))
+LIVE_TABLES = {"outcomes": "seq", "booking": "booking_id", "room": "room_num", "billing": "booking_id"}
 
 
-def late_commands(commands: DataFrame, taken: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def late_commands(commands: DataFrame) -> DataFrame:
     """``commands`` with the status LATE where a higher ``seq`` for the same
-    room was received earlier, and the highest ``seq`` per room after them.
-    ``taken`` holds (room_num, top) from before them."""
-    if taken is None:
-        taken = commands.sparkSession.createDataFrame([], "room_num long, top long")
+    room was received earlier; all commands of a room must be there."""
     # Commands without a room are never late; each is a window of its own.
     alone = F.when(F.col("room_num").isNull(), F.col("seq"))
     before = Window.partitionBy("room_num", alone).orderBy("received_at", "seq").rowsBetween(Window.unboundedPreceding, -1)
-    highest = F.greatest("top", F.max("seq").over(before))
-    judged = (commands.join(taken, "room_num", "left")
-              .withColumn("status", F.when(F.col("seq") < highest, F.lit(LATE))).drop("top"))
-    tops = (taken.unionByName(commands.where("room_num is not null").select("room_num", F.col("seq").alias("top")))
-            .groupBy("room_num").agg(F.max("top").alias("top")))
-    return judged, tops
+    return commands.withColumn("status", F.when(F.col("seq") < F.max("seq").over(before), F.lit(LATE)))
+
+
+def linked_to(t: Tables, log: DataFrame, delivery: int) -> tuple[DataFrame, DataFrame]:
+    """(rooms, bookings) that the commands of a delivery touch, directly or
+    through the rooms of stays and the stays of rooms named in the log."""
+    named = log.where("booking_id is not null").select("booking_id").distinct()
+    links = log.select("room_num", "booking_id").union(t.booking.join(named, "booking_id", "left_semi").select("room_num", "booking_id")).distinct().checkpoint()
+    new = log.where(F.col("delivery") == delivery)
+    found = {c: new.where(F.col(c).isNotNull()).select(c).distinct() for c in ("room_num", "booking_id")}
+    size = -1
+    while True:
+        near = [links.join(found[c], c, "left_semi").select("room_num", "booking_id") for c in found]
+        near = near[0].union(near[1]).distinct().checkpoint()
+        found = {c: near.where(F.col(c).isNotNull()).select(c).distinct() for c in found}
+        before, size = size, near.count()
+        if size == before:
+            return found["room_num"], found["booking_id"]
 
 
 def stream_desk_commands(spark: SparkSession, snapshot: str, source: str, out: str, checkpoint: str,
@@ -157,24 +155,33 @@ def stream_desk_commands(spark: SparkSession, snapshot: str, source: str, out: s
     """Apply the desk stream in arrival order (received_at, then seq),
     whatever the order in which its files come.
 
-    ``snapshot`` holds the starting stay tables. Each micro-batch commits a
-    version under ``out``: its outcomes and the stay tables after it (the
-    current room status table is the latest version's ``room``).
+    ``snapshot`` holds the starting stay tables. After each micro-batch,
+    :func:`live_table` gives the outcome of every command taken so far and the
+    booking, room and billing tables as they stand. A micro-batch replays and
+    writes only the rooms it touches and what is linked to them.
     """
-    versions = Versions(spark, out)
     stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger)).select(*DESK_COLUMNS)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if versions.has(batch_id):
-            return
-        base, requests = versions.rewind(batch.checkpoint(), arrival())
-        tables = load_tables(spark, snapshot, logs=False)
-        if base is not None:
-            tables = tables.with_(**{n: versions.table(base, n) for n in ("booking", "room", "room_service")})
-        commands, tops = late_commands(requests, None if base is None else versions.table(base, "room_top"))
-        result = replay(tables, commands.checkpoint(), arrival="received_at")
-        versions.commit(batch_id, {"requests": requests, "outcomes": result.outcomes.select("seq", "op", "booking_id", "status")},
-                        {"booking": result.booking, "room": result.room, "room_service": result.room_service, "room_top": tops}, arrival())
+    def apply_batch(batch: DataFrame, n: int) -> None:
+        t = load_tables(spark, snapshot, logs=False)
+        if n == 0:
+            for name, rows in (("booking", t.booking), ("room", t.room), ("billing", billing(t))):
+                write_rows(rows.withColumn("gone", F.lit(False)), out, name, BASE)
+        write_rows(batch, out, "commands", n)
+        log = delivered(spark, out, "commands")
+        rooms, bookings = linked_to(t, log, n)
+        touched = (log.join(rooms.withColumn("_room", F.lit(True)), "room_num", "left")
+                   .join(bookings.withColumn("_stay", F.lit(True)), "booking_id", "left")
+                   .where(F.col("_room") | F.col("_stay") | (F.col("delivery") == n)))
+        result = replay(t, late_commands(touched.select(*DESK_COLUMNS)).checkpoint(), arrival="received_at")
+        write_rows(result.outcomes.select("seq", "op", "booking_id", "status"), out, "outcomes", n)
+        write_rows(result.room.join(rooms, "room_num", "left_semi").withColumn("gone", F.lit(False)), out, "room", n)
+        # A stay that is no longer there ends the row that an earlier delivery wrote.
+        stays = write_rows(bookings.join(result.booking, "booking_id", "left").withColumn("gone", F.col("check_in").isNull())
+                           .select(*t.booking.columns, "gone"), out, "booking", n)
+        services = result.room_service.join(bookings, "booking_id", "left_semi")
+        bills = billing(t.with_(booking=stays.where("not gone").drop("gone"), room_service=services))
+        write_rows(bookings.join(bills, "booking_id", "left").withColumn("gone", F.col("room_service_charges").isNull()), out, "billing", n)
 
     query = (stream.writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -182,15 +189,6 @@ def stream_desk_commands(spark: SparkSession, snapshot: str, source: str, out: s
     return out
 
 
-def live_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    """The outcome of every request that a live desk or profile job has taken."""
-    return Versions(spark, out).rows("outcomes")
-
-
 def live_table(spark: SparkSession, out: str, name: str) -> DataFrame:
-    """A table as of the latest committed micro-batch of a live job."""
-    versions = Versions(spark, out)
-    latest = versions.latest()
-    if latest is None:
-        raise LookupError(f"no committed micro-batch under {out}")
-    return versions.table(latest, name)
+    """A table of a live desk job (one of ``LIVE_TABLES``) after its latest micro-batch."""
+    return current_rows(spark, out, name, LIVE_TABLES[name])

@@ -1,5 +1,6 @@
 import datetime
 import pathlib
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -11,7 +12,7 @@ from stayledger.sources.tables import scan_table, write_table
 from stayledger.streaming import desk as live
 from stayledger.streaming import profiles as live_profiles
 from tests.compare import _norm, duck
-from tests.model import profile_model, stream_model
+from tests.model import _days, profile_model, stream_model
 
 
 def _split_log(spark, root, name, order, parts):
@@ -73,10 +74,30 @@ def test_hourly_activity_emits_every_closed_window(spark, sf001):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def _bills(desk):
+    """The bill of every stay of the model whose room has a rate."""
+    bills = {}
+    for i, b in desk.bookings.items():
+        room = desk.rooms.get(b["room_num"])
+        if room is None or (room["room_type"] or "").lower() not in desk.rate:
+            continue
+        services = sum((c for c in desk.svc_by_booking.get(i, []) if c is not None), Decimal("0.00"))
+        days = None if b["check_out"] is None else _days(b["check_in"], b["check_out"]) + 1
+        bills[i] = (None if days is None else days * desk.rate[room["room_type"].lower()], services, b["misc_charges"], desk.bill_total(i))
+    return bills
+
+
+def _live_bills(spark, out):
+    rows = live.live_table(spark, f"{out}/out", "billing").collect()
+    bills = {r.booking_id: (r.room_charges, r.room_service_charges, r.misc_charges, r.total_charges) for r in rows}
+    assert len(bills) == len(rows)
+    return bills
+
+
 def _stream_outcomes(spark, sf001, source, parts_per_batch):
     out = run_folder(spark, "test_live_desk")
     live.stream_desk_commands(spark, sf001, source, f"{out}/out", f"{out}/ck", max_files_per_trigger=parts_per_batch)
-    return {r.seq: (r.op, r.booking_id, r.status) for r in live.live_outcomes(spark, f"{out}/out").collect()}, out
+    return {r.seq: (r.op, r.booking_id, r.status) for r in live.live_table(spark, f"{out}/out", "outcomes").collect()}, out
 
 
 def test_live_desk_matches_arrival_order_model(spark, sf001, split_desk):
@@ -86,6 +107,7 @@ def test_live_desk_matches_arrival_order_model(spark, sf001, split_desk):
     assert got == want
     room = {r.room_num: r.room_status for r in live.live_table(spark, f"{out}/out", "room").collect()}
     assert room == {k: r["room_status"] for k, r in desk.rooms.items()}
+    assert _live_bills(spark, out) == _bills(desk)
 
 
 def test_live_desk_survives_restart(spark, sf001, split_desk):
@@ -98,7 +120,7 @@ def test_live_desk_survives_restart(spark, sf001, split_desk):
         for name in step:
             spark.read.parquet(f"{split_desk}/{name}").write.parquet(f"{source}/{name}")
         live.stream_desk_commands(spark, sf001, source, f"{out}/out", f"{out}/ck", max_files_per_trigger=1)
-    got = {r.seq: (r.op, r.booking_id, r.status) for r in live.live_outcomes(spark, f"{out}/out").collect()}
+    got = {r.seq: (r.op, r.booking_id, r.status) for r in live.live_table(spark, f"{out}/out", "outcomes").collect()}
     assert got == want
 
 
@@ -107,9 +129,9 @@ def test_live_profiles_match_batch_model(spark, sf001):
     out = run_folder(spark, "test_live_profiles")
     live_profiles.stream_profile_changes(spark, sf001, source, f"{out}/out", f"{out}/ck", max_files_per_trigger=1)
     model, tables = profile_model(sf001)
-    got = {r.seq: (r.action, r.status, r.guest_id, r.staff_id) for r in live.live_outcomes(spark, f"{out}/out").collect()}
+    got = {r.seq: (r.action, r.status, r.guest_id, r.staff_id) for r in live_profiles.live_table(spark, f"{out}/out", "outcomes").collect()}
     assert got == {s: (o["action"], o["status"], o["guest_id"], o["staff_id"]) for s, o in model.items()}
-    staff = {r.staff_id: r.position for r in live.live_table(spark, f"{out}/out", "staff").collect()}
+    staff = {r.staff_id: r.position for r in live_profiles.live_table(spark, f"{out}/out", "staff").collect()}
     assert staff == {k: v["position"] for k, v in tables["staff"].items()}
 
 
@@ -144,12 +166,13 @@ def test_live_desk_goes_back_for_commands_delivered_late(spark, sf001):
     _newest_first(spark, sf001, "desk_command", ["received_at", "seq"],
                   lambda source: live.stream_desk_commands(spark, sf001, source, f"{out}/out", f"{out}/ck"))
     model, desk = stream_model(sf001)
-    rows = live.live_outcomes(spark, f"{out}/out").collect()
+    rows = live.live_table(spark, f"{out}/out", "outcomes").collect()
     assert len(rows) == len(model)
     assert {r.seq: (r.op, r.booking_id, r.status) for r in rows} == {
         s: (o["op"], o["booking_id"], o["status"]) for s, o in model.items()}
     room = {r.room_num: r.room_status for r in live.live_table(spark, f"{out}/out", "room").collect()}
     assert room == {k: r["room_status"] for k, r in desk.rooms.items()}
+    assert _live_bills(spark, out) == _bills(desk)
 
 
 def test_live_profiles_go_back_for_requests_delivered_late(spark, sf001):
@@ -157,9 +180,9 @@ def test_live_profiles_go_back_for_requests_delivered_late(spark, sf001):
     _newest_first(spark, sf001, "profile_change", ["seq"],
                   lambda source: live_profiles.stream_profile_changes(spark, sf001, source, f"{out}/out", f"{out}/ck"))
     model, tables = profile_model(sf001)
-    rows = live.live_outcomes(spark, f"{out}/out").collect()
+    rows = live_profiles.live_table(spark, f"{out}/out", "outcomes").collect()
     assert len(rows) == len(model)
     assert {r.seq: (r.action, r.status, r.guest_id, r.staff_id) for r in rows} == {
         s: (o["action"], o["status"], o["guest_id"], o["staff_id"]) for s, o in model.items()}
-    staff = {r.staff_id: r.position for r in live.live_table(spark, f"{out}/out", "staff").collect()}
+    staff = {r.staff_id: r.position for r in live_profiles.live_table(spark, f"{out}/out", "staff").collect()}
     assert staff == {k: v["position"] for k, v in tables["staff"].items()}
