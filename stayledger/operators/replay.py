@@ -115,6 +115,9 @@ FOLD_OUTPUT = StructType([
     StructField("misc_charges", MONEY),
     StructField("deleted", BooleanType()),
     StructField("room_status", BooleanType()),
+    StructField("open_change", IntegerType()),
+    StructField("late", BooleanType()),
+    StructField("billed_total", TOTAL),
 ])
 
 OUTCOME_COLUMNS = ["seq", "op", "booking_id", "status", "service_id", "total_charges"]
@@ -157,11 +160,13 @@ def _apply(r: dict, rooms: dict, books: dict) -> dict:
                           "has_svc": bool(r["has_services"]), "rate": room["rate"], "deleted": False}
             room["status"] = True
             room["open"] += 1
+            out |= {"room_num": r["room_num"], "open_change": 1}
     elif op == "check_out":
         if b is None or b["check_out"] is not None:
             out["status"] = BOOKING_NOT_OPEN
         else:
             b["check_out"] = r["ts"]
+            out |= {"room_num": b["room"], "open_change": -1}
             room = rooms.get(b["room"])
             if room is not None:
                 room["open"] -= 1
@@ -174,6 +179,8 @@ def _apply(r: dict, rooms: dict, books: dict) -> dict:
             out["status"] = BOOKING_HAS_SERVICES
         else:
             b["deleted"] = True
+            if b["check_out"] is None:
+                out |= {"room_num": b["room"], "open_change": -1}
             room = rooms.get(b["room"])
             if b["check_out"] is None and room is not None:
                 room["open"] -= 1
@@ -182,6 +189,8 @@ def _apply(r: dict, rooms: dict, books: dict) -> dict:
         if b is None:
             out["status"] = BOOKING_NOT_FOUND
         else:
+            if b["check_out"] is not None:
+                out |= {"late": True, "billed_total": _bill_total(b, b["check_out"])}
             b["has_svc"] = True
             if r["amount"] is not None:
                 b["svc"] = b["svc"] + r["amount"]
@@ -261,13 +270,20 @@ def _arrow_type(t):
 
 @dataclass(frozen=True)
 class ReplayResult:
-    """Outcome per command and the new stay tables."""
+    """Outcome per command and the new stay tables.
+
+    ``events`` tells what accepted commands did to a stay: (seq, room_num,
+    open_change, late, billed_total). ``open_change`` is +1 where a stay opened
+    in the room and -1 where an open one ended; ``late`` marks services of a
+    closed stay, and ``billed_total`` is the stay's bill just before them.
+    """
 
     outcomes: DataFrame
     booking: DataFrame
     room: DataFrame
     room_service: DataFrame
     misc_after: DataFrame
+    events: DataFrame
 
 
 def room_node(c: str):
@@ -425,4 +441,6 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
     room = t.room.join(room_final, "room_num", "left").select(
         "room_num", "room_type", F.coalesce("_new", "room_status").alias("room_status"))
     misc_after = folded.where(F.col("rec") == "O").select("seq", "misc_after")
-    return ReplayResult(outcomes, booking, room, room_service, misc_after)
+    events = (folded.where((F.col("rec") == "O") & (F.col("open_change").isNotNull() | F.col("late")))
+              .select("seq", "room_num", "open_change", "late", "billed_total"))
+    return ReplayResult(outcomes, booking, room, room_service, misc_after, events)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayledger.operators import (
     analytics,
+    closing,
     constraints,
     desk,
     forecast,
@@ -305,6 +306,7 @@ def apply_desk_commands(spark: SparkSession, root: str) -> DataFrame:
         t = _tables(spark, root)
         result = replay.replay(t, _desk_log(t, None).checkpoint())
         write_table(result.outcomes, f"{out}/outcomes")
+        write_table(result.events, f"{out}/events")
         for name in ("booking", "room", "room_service"):
             write_table(getattr(result, name), table_path(out, name))
 
@@ -317,6 +319,21 @@ def command_outcome_summary(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.countDistinct("seq").alias("commands")))
 
 
+def late_service_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Stays with services recorded after check-out, and what is still owed."""
+    apply_desk_commands(spark, root)
+    written = {n: job_output(spark, "apply_desk_commands", root, n) for n in ("booking", "room", "room_service", "events")}
+    events = written.pop("events")
+    t = _tables(spark, root)
+    return closing.late_service_charges(t.with_(**written), t.desk_command, events)
+
+
+def daily_close_report(spark: SparkSession, root: str) -> DataFrame:
+    """Commands, revenue billed and occupied rooms of every business day."""
+    t, outcomes = _tables(spark, root), apply_desk_commands(spark, root)
+    return closing.daily_close(t, t.desk_command, outcomes, job_output(spark, "apply_desk_commands", root, "events"))
+
+
 def cancellation_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Share of the desk log's accepted check-ins per rate-card type that an
     accepted cancel later removed, from the replay's outcomes."""
@@ -370,11 +387,11 @@ def check_in_batch(spark: SparkSession, root: str) -> DataFrame:
 
 def job_output(spark: SparkSession, job: str, root: str, name: str) -> DataFrame:
     """A table written by the committed run of ``job`` over ``root``
-    (``outcomes`` or a snapshot table name)."""
+    (``outcomes``, ``events`` or a snapshot table name)."""
     attempt = runs.committed_attempt(spark, runs.job_folder(spark, job, root, runs.input_files(spark, root)))
     if attempt is None:
         raise LookupError(f"{job} has no committed run over {root}")
-    path = f"{attempt}/{name}" if name == "outcomes" else table_path(attempt, name)
+    path = f"{attempt}/{name}" if name in ("outcomes", "events") else table_path(attempt, name)
     return spark.read.parquet(path)
 
 
