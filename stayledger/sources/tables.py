@@ -34,12 +34,6 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def scan_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Name a query as a temporary view and read it back like a table."""
-    df.createOrReplaceTempView(name)
-    return spark.table(name)
-
-
 @dataclass(frozen=True)
 class Tables:
     """The six stay tables and, when present, the two request logs."""
