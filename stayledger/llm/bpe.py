@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Bytes of the cache of pieces of text between spaces with their ids, and characters of the longest piece in it.
-CACHED_BYTES, CACHED_CHARS = 120_000_000, 64
+CACHED_BYTES, CACHED_CHARS = 150_000_000, 64
 # Bytes that a cached piece takes beside its characters: two objects and its place.
 PIECE_BYTES = 190
 # Texts are encoded in groups of about this many characters.
@@ -156,14 +156,14 @@ class WordPairEncoder:
         new.difference_update(special)
         found = self._ids_of(list(new)) if new else {}
         found.update((p, self._ids_with_special(p)) for p in special)
-        # Long pieces hardly come again; they are known for this group only.
-        long = {p: found.pop(p) for p in [p for p in found if len(p) > CACHED_CHARS]}
         self._known.update(found)
-        self._known_bytes += len(found) * PIECE_BYTES + sum(map(len, found)) * 2 + sum(map(len, found.values()))
-        known = self._known.__getitem__
+        long = [p for p in found if len(p) > CACHED_CHARS]
+        of = self._known.__getitem__
         for parts in group:
-            of = (lambda p: long[p] if p in long else known(p)) if not long.keys().isdisjoint(parts) else known
             yield np.frombuffer(b"".join(map(of, parts)), "<u4")
+        for piece in long:  # they hardly come again
+            del self._known[piece], found[piece]
+        self._known_bytes += len(found) * PIECE_BYTES + 2 * sum(map(len, found)) + sum(map(len, found.values()))
 
     def decode(self, ids: Iterable[int]) -> str:
         """Tokens joined by one space, word ends and special tokens included:
