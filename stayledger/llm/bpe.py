@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -150,20 +149,28 @@ class WordPairEncoder:
         if self._known_bytes > CACHED_BYTES:
             self._known.clear()
             self._known_bytes = 0
-        new = set(chain.from_iterable(group)).difference(self._known)
+        known, gaps = [], []
+        for parts in group:
+            ids = list(map(self._known.get, parts))
+            known.append(ids)
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                gaps.append((ids, at, parts[at]))
+        new = {piece for _, _, piece in gaps}
         joined = "\n".join(new)
         special = [p for p in new if any(s in p for s in self.specials)] if any(s in joined for s in self.specials) else []
         new.difference_update(special)
         found = self._ids_of(list(new)) if new else {}
         found.update((p, self._ids_with_special(p)) for p in special)
+        for ids, at, piece in gaps:
+            ids[at] = found[piece]
+        for piece in [p for p in found if len(p) > CACHED_CHARS]:  # they hardly come again
+            del found[piece]
         self._known.update(found)
-        long = [p for p in found if len(p) > CACHED_CHARS]
-        of = self._known.__getitem__
-        for parts in group:
-            yield np.frombuffer(b"".join(map(of, parts)), "<u4")
-        for piece in long:  # they hardly come again
-            del self._known[piece], found[piece]
         self._known_bytes += len(found) * PIECE_BYTES + 2 * sum(map(len, found)) + sum(map(len, found.values()))
+        for ids in known:
+            yield np.frombuffer(b"".join(ids), "<u4")
 
     def decode(self, ids: Iterable[int]) -> str:
         """Tokens joined by one space, word ends and special tokens included:
