@@ -24,8 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Bytes of the cache of pieces of text between spaces with their ids, and characters of the longest piece in it.
-CACHED_BYTES, CACHED_CHARS = 150_000_000, 64
+# Bytes of each half of the cache of pieces of text between spaces with their ids, and characters of the longest piece in it.
+CACHED_BYTES, CACHED_CHARS = 120_000_000, 64
 # Bytes that a cached piece takes beside its characters: two objects and its place.
 PIECE_BYTES = 190
 # Texts are encoded in groups of about this many characters.
@@ -66,7 +66,9 @@ class WordPairEncoder:
         order = np.argsort(keys, kind="stable")
         self._keys, self._ranks, self._made = keys[order], order.astype(np.int64), made[order]
         self.tokens = {i: t for t, i in (vocab | self.specials).items()}
+        # When the cache is full, it becomes the older half; what comes again moves back.
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._known_bytes = 0
 
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -147,8 +149,7 @@ class WordPairEncoder:
 
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         if self._known_bytes > CACHED_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
+            self._older, self._known, self._known_bytes = self._known, {}, 0
         known, gaps = [], []
         for parts in group:
             ids = list(map(self._known.get, parts))
@@ -158,11 +159,14 @@ class WordPairEncoder:
                 at = ids.index(None, at + 1)
                 gaps.append((ids, at, parts[at]))
         new = {piece for _, _, piece in gaps}
+        found = {piece: self._older[piece] for piece in new if piece in self._older}
+        new.difference_update(found)
         joined = "\n".join(new)
         special = [p for p in new if any(s in p for s in self.specials)] if any(s in joined for s in self.specials) else []
         new.difference_update(special)
-        found = self._ids_of(list(new)) if new else {}
-        found.update((p, self._ids_with_special(p)) for p in special)
+        if new:
+            found |= self._ids_of(list(new))
+        found |= {p: self._ids_with_special(p) for p in special}
         for ids, at, piece in gaps:
             ids[at] = found[piece]
         for piece in [p for p in found if len(p) > CACHED_CHARS]:  # they hardly come again
