@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -150,15 +151,7 @@ class WordPairEncoder:
     def _encode(self, group: list[list[str]]) -> Iterator[np.ndarray]:
         if self._known_bytes > CACHED_BYTES:
             self._older, self._known, self._known_bytes = self._known, {}, 0
-        known, gaps = [], []
-        for parts in group:
-            ids = list(map(self._known.get, parts))
-            known.append(ids)
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                gaps.append((ids, at, parts[at]))
-        new = {piece for _, _, piece in gaps}
+        new = set(chain.from_iterable(group)).difference(self._known)
         found = {piece: self._older[piece] for piece in new if piece in self._older}
         new.difference_update(found)
         joined = "\n".join(new)
@@ -167,14 +160,13 @@ class WordPairEncoder:
         if new:
             found |= self._ids_of(list(new))
         found |= {p: self._ids_with_special(p) for p in special}
-        for ids, at, piece in gaps:
-            ids[at] = found[piece]
-        for piece in [p for p in found if len(p) > CACHED_CHARS]:  # they hardly come again
-            del found[piece]
         self._known.update(found)
         self._known_bytes += len(found) * PIECE_BYTES + 2 * sum(map(len, found)) + sum(map(len, found.values()))
-        for ids in known:
-            yield np.frombuffer(b"".join(ids), "<u4")
+        of = self._known.__getitem__
+        for parts in group:
+            yield np.frombuffer(b"".join(map(of, parts)), "<u4")
+        for piece in [p for p in found if len(p) > CACHED_CHARS]:  # they hardly come again
+            self._known_bytes -= PIECE_BYTES + 2 * len(piece) + len(self._known.pop(piece))
 
     def decode(self, ids: Iterable[int]) -> str:
         """Tokens joined by one space, word ends and special tokens included:
