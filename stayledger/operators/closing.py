@@ -1,5 +1,5 @@
 """What a replayed desk log leaves to settle: services recorded after
-check-out, and the close of every business day."""
+check-out, the close of every business day, and guests turned away."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.expressions import coalesce_zero, round_whole
-from stayledger.operators.replay import OK
-from stayledger.operators.reports import billing
+from stayledger.functions.running import sum_before, with_blocks
+from stayledger.operators.replay import OK, ROOM_NOT_EMPTY
+from stayledger.operators.reports import billing, priced_rooms
 from stayledger.sources.tables import Tables
 
 
@@ -69,3 +70,26 @@ def daily_close(before: Tables, commands: DataFrame, outcomes: DataFrame, events
     return (rooms.join(counts, "business_date", "left")
             .select("business_date", *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in numbers),
                     coalesce_zero("billed").alias("billed"), F.col("occupied_rooms").cast("bigint").alias("occupied_rooms")))
+
+
+def turned_away(before: Tables, commands: DataFrame, outcomes: DataFrame, events: DataFrame) -> DataFrame:
+    """Check-ins refused because the room was taken, each with the number of
+    rooms on the rate card that stood empty just then, in all and of the
+    refused room's type.
+
+    Rooms that were empty before the log count as one change ahead of it.
+    Changes and refusals are then summed together in the order of the log.
+    """
+    refused = (outcomes.where((F.col("op") == "check_in") & (F.col("status") == ROOM_NOT_EMPTY)).select("seq")
+               .join(commands.select("seq", "ts", "room_num", "guest_id"), "seq"))
+    rooms = priced_rooms(before).select("room_num", "rate_type", "room_status")
+    refused = refused.join(rooms.drop("room_status"), "room_num", "left").withColumn("change", F.lit(0).cast("bigint"))
+    start = (commands.agg(F.min("seq")).first()[0] or 0) - 1
+    empty = (rooms.where(~F.col("room_status")).groupBy("rate_type").agg(F.count(F.lit(1)).alias("change"))
+             .withColumn("seq", F.lit(start).cast("bigint")))
+    moved = (events.where("empty_change <> 0").join(rooms, "room_num")
+             .select("seq", "rate_type", F.col("empty_change").cast("bigint").alias("change")))
+    log = with_blocks(refused.unionByName(empty, True).unionByName(moved, True).checkpoint(), "seq")
+    counted = sum_before(sum_before(log, [], "seq", "change", "empty_rooms"), ["rate_type"], "seq", "change", "empty_same_type")
+    return (counted.where(F.col("ts").isNotNull())
+            .select("seq", "ts", "room_num", "guest_id", F.col("rate_type").alias("room_type"), "empty_rooms", "empty_same_type"))

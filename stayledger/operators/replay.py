@@ -116,6 +116,7 @@ FOLD_OUTPUT = StructType([
     StructField("deleted", BooleanType()),
     StructField("room_status", BooleanType()),
     StructField("open_change", IntegerType()),
+    StructField("empty_change", IntegerType()),
     StructField("late", BooleanType()),
     StructField("billed_total", TOTAL),
 ])
@@ -137,6 +138,12 @@ def _bill_total(b: dict, ts: datetime.datetime):
     return (room + b["svc"] + b["misc"]).quantize(CENT)
 
 
+def _set_status(room: dict, occupied: bool) -> int:
+    """Set a room's status; return the change in the number of empty rooms."""
+    was, room["status"] = room["status"], occupied
+    return (occupied is False) - (was is False)
+
+
 def _apply(r: dict, rooms: dict, books: dict) -> dict:
     """Apply one command to one component's state; return its outcome row."""
     op, bid = r["op"], r["booking_id"]
@@ -160,7 +167,7 @@ def _apply(r: dict, rooms: dict, books: dict) -> dict:
                           "has_svc": bool(r["has_services"]), "rate": room["rate"], "deleted": False}
             room["status"] = True
             room["open"] += 1
-            out |= {"room_num": r["room_num"], "open_change": 1}
+            out |= {"room_num": r["room_num"], "open_change": 1, "empty_change": -1}
     elif op == "check_out":
         if b is None or b["check_out"] is not None:
             out["status"] = BOOKING_NOT_OPEN
@@ -170,7 +177,7 @@ def _apply(r: dict, rooms: dict, books: dict) -> dict:
             room = rooms.get(b["room"])
             if room is not None:
                 room["open"] -= 1
-                room["status"] = room["open"] > 0
+                out["empty_change"] = _set_status(room, room["open"] > 0)
             out["total_charges"] = _bill_total(b, r["ts"])
     elif op == "cancel":
         if b is None:
@@ -184,7 +191,7 @@ def _apply(r: dict, rooms: dict, books: dict) -> dict:
             room = rooms.get(b["room"])
             if b["check_out"] is None and room is not None:
                 room["open"] -= 1
-                room["status"] = False
+                out["empty_change"] = _set_status(room, False)
     elif op == "service":
         if b is None:
             out["status"] = BOOKING_NOT_FOUND
@@ -273,8 +280,9 @@ class ReplayResult:
     """Outcome per command and the new stay tables.
 
     ``events`` tells what accepted commands did to a stay: (seq, room_num,
-    open_change, late, billed_total). ``open_change`` is +1 where a stay opened
-    in the room and -1 where an open one ended; ``late`` marks services of a
+    open_change, empty_change, late, billed_total). ``open_change`` is +1 where a
+    stay opened in the room and -1 where an open one ended; ``empty_change`` is +1
+    where the room's status became empty and -1 where it ceased to be; ``late`` marks services of a
     closed stay, and ``billed_total`` is the stay's bill just before them.
     """
 
@@ -442,5 +450,5 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
         "room_num", "room_type", F.coalesce("_new", "room_status").alias("room_status"))
     misc_after = folded.where(F.col("rec") == "O").select("seq", "misc_after")
     events = (folded.where((F.col("rec") == "O") & (F.col("open_change").isNotNull() | F.col("late")))
-              .select("seq", "room_num", "open_change", "late", "billed_total"))
+              .select("seq", "room_num", "open_change", "empty_change", "late", "billed_total"))
     return ReplayResult(outcomes, booking, room, room_service, misc_after, events)

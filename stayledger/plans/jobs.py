@@ -8,6 +8,9 @@ from there, which also cuts the lineage.
 
 from __future__ import annotations
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,10 @@ from stayledger.operators import (
     closing,
     constraints,
     desk,
+    differences,
+    erasure,
     forecast,
+    history,
     identity,
     profiles,
     quality,
@@ -25,6 +31,7 @@ from stayledger.operators import (
 )
 from stayledger.plans import ingest, runs
 from stayledger.session import run_folder
+from stayledger.sources.schemas import KEYS
 from stayledger.sources.tables import load_tables, scan_table, table_path, write_table
 from stayledger.streaming import desk as live
 from stayledger.streaming import profiles as live_profiles
@@ -294,6 +301,20 @@ def apply_profile_changes(spark: SparkSession, root: str) -> DataFrame:
                         lambda r, res: res.outcomes, ("guest", "staff"))
 
 
+def guest_profile_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each guest's details, written as the history table."""
+    t, outcomes = _tables(spark, root), apply_profile_changes(spark, root)
+    return _persist(spark, history.guest_versions(t.guest, t.profile_change, outcomes), "guest_profile_history", "guest_history")
+
+
+def erase_old_guest_data(spark: SparkSession, root: str, as_of: datetime.datetime = analytics.DEFAULT_AS_OF,
+                         keep_days: int = 730) -> DataFrame:
+    """Write a guest table without the details of guests who left long ago."""
+    guests = _persist(spark, erasure.erase_old_guests(_tables(spark, root), as_of, keep_days), "erase_old_guest_data", "marked_guest")
+    write_table(guests.drop("erased"), table_path(run_folder(spark, "erase_old_guest_data"), "guest"))
+    return guests
+
+
 def _desk_log(t, ops: list[str] | None):
     log = t.desk_command
     return log.where(F.col("op").isin(ops)) if ops else log
@@ -334,6 +355,28 @@ def daily_close_report(spark: SparkSession, root: str) -> DataFrame:
     return closing.daily_close(t, t.desk_command, outcomes, job_output(spark, "apply_desk_commands", root, "events"))
 
 
+def turned_away_check_ins(spark: SparkSession, root: str) -> DataFrame:
+    """Check-ins refused for a taken room, and how many rooms stood empty then."""
+    t, outcomes = _tables(spark, root), apply_desk_commands(spark, root)
+    return closing.turned_away(t, t.desk_command, outcomes, job_output(spark, "apply_desk_commands", root, "events"))
+
+
+def stay_table_changes(spark: SparkSession, root: str) -> DataFrame:
+    """List the rows that the desk log changes in the stay tables. For each
+    table, ``rows/`` gets the new and changed rows and ``deleted/`` the keys of
+    deleted ones, for bringing other copies up to date."""
+    apply_desk_commands(spark, root)
+    t, out, listed = _tables(spark, root), run_folder(spark, "stay_table_changes"), []
+    for name in ("booking", "room", "room_service"):
+        after = job_output(spark, "apply_desk_commands", root, name)
+        write_table(differences.row_changes(getattr(t, name), after, KEYS[name]), table_path(f"{out}/changes", name))
+        changes = spark.read.parquet(table_path(f"{out}/changes", name))
+        write_table(changes.where("change <> 'delete'").select("row.*"), table_path(f"{out}/rows", name))
+        write_table(changes.where("change = 'delete'").select(F.col("row_key").alias(KEYS[name])), table_path(f"{out}/deleted", name))
+        listed.append(changes.select(F.lit(name).alias("table_name"), "row_key", "change", "changed_columns"))
+    return reduce(DataFrame.unionByName, listed)
+
+
 def cancellation_rate_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Share of the desk log's accepted check-ins per rate-card type that an
     accepted cancel later removed, from the replay's outcomes."""
