@@ -5,15 +5,16 @@ constraints, so each one is a job that lists its violations as
 ``(table_name, key, rule)`` rows. The write operators reuse the same
 predicates to reject bad requests.
 
-Every check scans a table once: the per-row predicates of a table are packed
-into one array of failed rule names and exploded.
+Each single check packs a table's per-row predicates into one array of failed
+rule names and explodes it. The audit takes all row checks of a table and its
+key counts from one scan and one grouping by key.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.expressions import digit_length, key_text, type_key
@@ -175,15 +176,32 @@ def cancel_keys(t: Tables) -> DataFrame:
     return t.desk_command.where(F.col("op") == "cancel").select("booking_id")
 
 
+def _row_and_key_violations(df: DataFrame, name: str, room_digits: int) -> DataFrame:
+    """Everything wrong with a table's rows and keys, from one scan.
+
+    A row's failed rules are bits of a number; the rows of a key are counted
+    and their bits combined before the shuffle.
+    """
+    key = F.col(KEYS[name])
+    checks = [(rule, failed & key.isNotNull()) for rule, failed in not_null_predicates(REQUIRED.get(name, []))]
+    checks += rule_predicates(name, room_digits) + domain_predicates(df.columns)
+    bits = reduce(lambda a, b: a + b, (F.when(failed, F.lit(1 << n)).otherwise(F.lit(0)) for n, (_, failed) in enumerate(checks)))
+    keys = df.groupBy(key.alias("_key")).agg(F.bit_or(bits).alias("_failed"), F.count(F.lit(1)).alias("_rows"))
+    if name == "room_type":  # names that differ only in case are one key
+        keys = keys.withColumn("_rows", F.sum("_rows").over(Window.partitionBy(type_key("_key"))))
+    failed = [F.when(F.col("_failed").bitwiseAND(F.lit(1 << n)) != 0, F.struct(key_text("_key").alias("key"), F.lit(rule).alias("rule")))
+              for n, (rule, _) in enumerate(checks)]
+    of_key = F.when(F.col("_key").isNull(), "null_key").when(F.col("_rows") > 1, "duplicate_key")
+    same = type_key("_key") if name == "room_type" else key_text("_key")
+    failed.append(F.when(of_key.isNotNull(), F.struct(same.alias("key"), of_key.alias("rule"))))
+    return (keys.select(F.explode(F.array_compact(F.array(*failed))).alias("found"))
+            .select(F.lit(name).alias("table_name"), "found.key", "found.rule"))
+
+
 def audit(t: Tables, room_digits: int = ROOM_DIGITS) -> DataFrame:
     """All violations of all stay tables, each (table_name, key, rule) once."""
-    return _union([
-        check_not_null(t),
-        check_rules(t, room_digits),
-        check_domains(t),
-        check_primary_keys(t).select(*VIOLATION_COLUMNS),
-        check_foreign_keys(t).select(*VIOLATION_COLUMNS),
-    ]).distinct()
+    rows = [_row_and_key_violations(_frame(t, n), n, room_digits) for n in STAY_TABLES]
+    return _union([*rows, check_foreign_keys(t).select(*VIOLATION_COLUMNS)]).distinct()
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views.

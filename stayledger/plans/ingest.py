@@ -42,11 +42,12 @@ def _row_key(name: str):
     return type_key(k) if name == "room_type" else key_text(k)
 
 
-def nightly_snapshot_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
+def nightly_snapshot_ingest(spark: SparkSession, root: str, out: str, violations: DataFrame | None = None) -> DataFrame:
     """Validate the tables under ``root`` and write a clean snapshot under
-    ``out`` (``clean/``, ``quarantine/``, ``counts``); returns the counts."""
+    ``out`` (``clean/``, ``quarantine/``, ``counts``); returns the counts.
+    ``violations`` spares the audit where it was already made."""
     raw = Tables(**{n: read_declared(spark, root, n) for n in STAY_TABLES})
-    violations = audit(raw).where(~F.col("rule").startswith("fk_"))
+    violations = (audit(raw) if violations is None else violations).where(~F.col("rule").startswith("fk_"))
     # Rules per (table, key); room-type keys compare ignoring case.
     keyed = violations.select(
         "table_name",

@@ -249,8 +249,9 @@ def audit_hotel_tables(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "audit_hotel_tables")
     report = constraints.audit(_raw_tables(spark, root))
     write_table(report, f"{out}/violations")
-    ingest.nightly_snapshot_ingest(spark, root, f"{out}/split")
-    return spark.read.parquet(f"{out}/violations")
+    violations = spark.read.parquet(f"{out}/violations")
+    ingest.nightly_snapshot_ingest(spark, root, f"{out}/split", violations)
+    return violations
 
 
 def nightly_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:

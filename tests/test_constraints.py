@@ -5,7 +5,7 @@ from stayledger.operators import constraints
 from stayledger.plans import ingest, jobs
 from stayledger.session import run_folder
 from stayledger.sources.defaults import load_with_defaults
-from stayledger.sources.tables import Tables, load_values, scan_table, write_table
+from stayledger.sources.tables import Tables, load_tables, load_values, scan_table, write_table
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -74,3 +74,10 @@ def test_defaults_fill_only_omitted_columns(spark, tiny):
     positions = [r.position for r in got.collect()]
     n = staff.count()
     assert positions.count("Unallocated") == n and positions.count(None) == n
+
+
+def test_audit_scans_each_table_once_for_its_rows_and_keys(spark, sf001):
+    own = constraints.audit(load_tables(spark, sf001, deduplicate=False)).where("rule not like 'fk_%'")
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    plan = plan.split("== Initial Plan ==")[-1]
+    assert plan.count("FileScan parquet") == 6
