@@ -1,15 +1,17 @@
 """Allow and block verdicts for urls: explicit rules, then a weighted vocabulary.
 
-The vocabulary holds strict terms, of which one blocks a url, and soft terms,
-which block it only when several different ones occur. An Aho-Corasick
-automaton finds all terms in one pass over the whole url; a hit counts only
-where it stands between characters that are neither letters nor digits.
+The vocabulary holds strict terms, of which one blocks a url, and soft terms
+with a weight each. Soft terms occur on harmless sites too, so they block a url
+only when several different ones weigh enough together; in the host, which
+names what a site is about, they weigh double. An Aho-Corasick automaton finds
+all terms in one pass over the whole url; a hit counts only where it stands
+between characters that are neither letters nor digits.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import ahocorasick
 import pandas as pd
@@ -18,16 +20,29 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Terms that by themselves mark adult, gambling or pharmacy spam sites.
-STRICT_TERMS = ("blackjack", "camgirls", "casino", "casinos", "hardcore", "hentai", "jackpot", "milf", "onlinecasino",
-                "poker", "porn", "porno", "pornos", "roulette", "sexcam", "slots", "viagra", "cialis", "warez", "xxx")
-# Terms that also occur on harmless sites and count only together.
-SOFT_TERMS = ("ads", "adult", "banner", "bet", "bets", "bonus", "cheap", "clicks", "crack", "dating", "deal", "deals",
-              "discount", "escort", "farm", "free", "girls", "hot", "keygen", "loan", "loans", "naked", "nude", "pharmacy",
-              "pills", "popup", "promo", "replica", "sex", "sexy", "spam", "torrent", "track", "tracker", "tracking",
-              "webcam", "win", "winner", "x")
+# Terms that by themselves mark a site as adult, gambling, pharmacy spam or
+# piracy. With * at an end, a word may go on there.
+STRICT_TERMS = (
+    "*blowjob*", "*camgirl*", "*camsex*", "*gangbang*", "*hentai*", "*milf", "milfs", "*porn*", "*sexcam*", "*sexshop*", "*sexvideo*", "hardcore",
+    "xxx", "*blackjack*", "*casino", "casinos", "jackpot*", "*poker", "poker*", "*roulette", "slots", "*sportsbook*", "*sportwetten*",
+    "cialis", "levitra", "*viagra*", "*sildenafil*", "*warez*", "*keygen*")
+
+# Terms that also occur on harmless sites, by weight.
+SOFT_TERMS = {
+    # Everyday words of shops and advertising.
+    **dict.fromkeys(("bargain", "bonus", "buy", "cam", "cams", "cash", "cheap", "click", "clicks", "credit", "deal", "deals", "discount", "farm", "free",
+                     "gratis", "girls", "hot", "live", "loan", "loans", "lottery", "online", "promo", "teen", "track", "tracker", "tracking", "win",
+                     "winner"), 1),
+    # Words that are mostly, but not always, about such sites.
+    **dict.fromkeys(("ads", "adserver", "adult", "adults", "banner", "banners", "bet", "bets", "betting", "bingo", "clickbait", "crack", "cracked", "dating",
+                     "escort", "escorts", "fetish", "flirt", "gambling", "hookup", "naked", "nude", "nudes", "payday", "popup", "popups", "replica",
+                     "sex", "sexy", "spam", "steroids", "torrent", "torrents", "webcam", "wetten", "apuestas", "x"), 2),
+    # Words that need only one more.
+    **dict.fromkeys(("erotic", "erotik", "pharmacy", "pills", "strip", "striptease"), 4),
+}
 
 _TAIL = re.compile("[?#]")
+_HOST_END = re.compile("[/?#]|\\Z")
 
 
 def url_host(url: Column) -> Column:
@@ -52,52 +67,68 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def term_hits(url: Column, strict: Sequence[str], soft: Sequence[str]) -> Column:
-    """struct(strict_hits, soft_terms): occurrences of strict terms and number
-    of different soft terms in a lower-cased ``url``. Soft terms of one letter
+def _finder(strict: Sequence[str], soft: Mapping[str, float]) -> ahocorasick.Automaton:
+    """Automaton whose values are lists of (term, length, goes on before, goes on after, weight);
+    strict terms have no weight."""
+    terms: dict[str, list] = {}
+    for term, weight in [*((t, None) for t in strict), *soft.items()]:
+        word = term.lower().strip("*")
+        terms.setdefault(word, []).append((word, len(word), term.startswith("*"), term.endswith("*"), weight))
+    finder = ahocorasick.Automaton()
+    for word, entries in terms.items():
+        finder.add_word(word, entries)
+    finder.make_automaton()
+    return finder
+
+
+def _hits(finder: ahocorasick.Automaton, url: str) -> tuple[int, int, float]:
+    """Strict hits, different soft terms and their weight in a lower-case url."""
+    strict, soft = set(), {}
+    start = url.find("://") + 3
+    end_of_host = _HOST_END.search(url, start).start() if start > 2 else 0
+    for last, entries in finder.iter(url):
+        for word, length, open_before, open_after, weight in entries:
+            first = last - length + 1
+            if not open_before and first and url[first - 1].isalnum() or not open_after and url[last + 1:last + 2].isalnum():
+                continue
+            if weight is None:
+                strict.add(first)
+            elif length > 1 or not _TAIL.search(url, 0, first):
+                soft[word] = max(soft.get(word, 0), weight * 2 if last < end_of_host else weight)
+    return len(strict), len(soft), float(sum(soft.values()))
+
+
+def term_hits(url: Column, strict: Sequence[str], soft: Mapping[str, float]) -> Column:
+    """struct(strict_hits, soft_terms, soft_weight): places of strict terms, number
+    of different soft terms and their weight in a lower-cased ``url``. Soft terms of one letter
     don't count after the first ``?`` or ``#``, where values like ``ref=x`` are common."""
-    weight = {t.lower(): 0 for t in soft} | {t.lower(): 1 for t in strict}
+    names = ["strict_hits", "soft_terms", "soft_weight"]
 
     def count(texts: pd.Series) -> pd.DataFrame:
-        finder = ahocorasick.Automaton()
-        for term, is_strict in weight.items():
-            finder.add_word(term, (term, is_strict))
-        finder.make_automaton()
-        found = []
-        for text in texts:
-            strict_hits, seen = 0, set()
-            for last, (term, is_strict) in finder.iter(text):
-                first = last - len(term) + 1
-                if (first and text[first - 1].isalnum()) or text[last + 1:last + 2].isalnum():
-                    continue
-                if len(term) == 1 and not is_strict and _TAIL.search(text, 0, first):
-                    continue
-                if is_strict:
-                    strict_hits += 1
-                else:
-                    seen.add(term)
-            found.append((strict_hits, len(seen)))
-        return pd.DataFrame(found, columns=["strict_hits", "soft_terms"])
-
-    if not weight:
-        return F.struct(F.lit(0).alias("strict_hits"), F.lit(0).alias("soft_terms"))
-    return F.pandas_udf(count, "strict_hits int, soft_terms int")(url)
+        finder = _finder(strict, soft)
+        return pd.DataFrame([_hits(finder, text) for text in texts], columns=names)
+
+    if not strict and not soft:
+        return F.struct(F.lit(0).alias(names[0]), F.lit(0).alias(names[1]), F.lit(0.0).alias(names[2]))
+    return F.pandas_udf(count, "strict_hits int, soft_terms int, soft_weight double")(url)
 
 
 def judge_urls(df: DataFrame, allow: Sequence[str], block: Sequence[str], url: str = "url", strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_limit: int = 2) -> DataFrame:
-    """``df`` with host, path, rule, verdict, strict_hits and soft_terms.
+               soft: Mapping[str, float] = SOFT_TERMS, soft_limit: float = 5) -> DataFrame:
+    """``df`` with host, path, rule, verdict, strict_hits, soft_terms and soft_weight.
 
     The longest fitting rule decides; without one, a url is blocked from one
-    strict hit or ``soft_limit`` different soft terms on. Null urls are
-    allowed. Columns of these names in ``df`` are replaced.
+    strict hit on, or where two or more different soft terms weigh at least
+    ``soft_limit``. Null and empty urls are allowed, an empty table gives an
+    empty result, and repeated rows are judged alike. Columns of these names in
+    ``df`` are replaced.
     """
     host, path = url_host(df[url]), url_path(df[url])
-    made = ("host", "path", "rule", "verdict", "strict_hits", "soft_terms")
+    made = ("host", "path", "rule", "verdict", "strict_hits", "soft_terms", "soft_weight")
     hits = term_hits(F.lower(F.coalesce(df[url], F.lit(""))), strict, soft)
     judged = df.select(*(df[c] for c in df.columns if c not in made), host.alias("host"), path.alias("path"), hits.alias("_hits"))
-    bad = (F.col("_hits.strict_hits") > 0) | (F.col("_hits.soft_terms") >= soft_limit)
+    bad = (F.col("_hits.strict_hits") > 0) | ((F.col("_hits.soft_terms") > 1) & (F.col("_hits.soft_weight") >= soft_limit))
     judged = judged.withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allow, *block]))
     by_rule = F.when(F.col("rule").isin(list(allow)), "allow").when(F.col("rule").isNotNull(), "block")
     return (judged.withColumn("verdict", F.coalesce(by_rule, F.when(bad, "block").otherwise("allow")))
-            .select("*", "_hits.strict_hits", "_hits.soft_terms").drop("_hits"))
+            .select("*", "_hits.strict_hits", "_hits.soft_terms", "_hits.soft_weight").drop("_hits"))
