@@ -31,6 +31,7 @@ from stayledger.operators import (
 )
 from stayledger.plans import ingest, runs
 from stayledger.session import run_folder
+from stayledger.sources import dump
 from stayledger.sources.schemas import KEYS
 from stayledger.sources.tables import load_tables, scan_table, table_path, write_table
 from stayledger.streaming import desk as live
@@ -254,6 +255,12 @@ def audit_hotel_tables(spark: SparkSession, root: str) -> DataFrame:
     return violations
 
 
+def load_sql_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Load the stay tables from the insert statements of the files at ``path``
+    into a new snapshot; returns its rows as text."""
+    return dump.rows_as_text(spark, dump.load_dump(spark, path, run_folder(spark, "load_sql_dump")))
+
+
 def nightly_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest.nightly_snapshot_ingest(spark, root, run_folder(spark, "nightly_snapshot_ingest"))
 
