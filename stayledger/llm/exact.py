@@ -67,24 +67,30 @@ def latest_entries(df: DataFrame) -> DataFrame:
     return last.select("digest", F.col("e.first.keep_id").alias("keep_id"), F.col("e.group_size").alias("group_size"))
 
 
-def deduplicate(docs: DataFrame, text: str = "text", key: str = "doc_id", digest=sha256) -> DataFrame:
+def deduplicate(docs: DataFrame, text: str = "text", key: str = "doc_id", digest=sha256, kept: str | None = None,
+                earlier: DataFrame | None = None) -> DataFrame:
     """(key, keep_id, group_size, kept, digest) for every row of ``docs``.
 
     Texts are equal when they are the same without ASCII white space. The row
     with the most code points stays, among those the smallest key. Rows that
     repeat a key count each and all carry that key's verdict. An empty table
     gives an empty result; other columns are ignored.
+
+    To go on with a corpus that grows, name a shared folder as ``kept`` in each
+    call, and give the documents of all calls before as ``earlier``. Only the
+    new ``docs`` are read and folded into the state; of earlier ones, only texts
+    equal to others are looked up. The result then covers all documents so far.
     """
     spark = docs.sparkSession
     texts = docs.select(docs[key].alias("doc_id"), docs[text].alias("text"))
-    rows = written(texts.select("doc_id", digest(without_space(F.col("text"))).alias("digest"),
-                                F.length(F.coalesce("text", F.lit(""))).alias("n_points")), "digests")
-    folder = run_folder(spark, "corpus/seen")
-    source = rows.inputFiles()
-    entries = None
-    if source:
-        stream = spark.readStream.schema(rows.schema).parquet(source[0].rsplit("/", 1)[0])
-        fold_digests(stream, f"{folder}/state", f"{folder}/entries")
+    folder = kept or run_folder(spark, "corpus/seen")
+    new = texts.select("doc_id", digest(without_space(F.col("text"))).alias("digest"), F.length(F.coalesce("text", F.lit(""))).alias("n_points"))
+    new.write.mode("append").parquet(f"{folder}/digests")
+    rows = spark.read.schema(new.schema).parquet(f"{folder}/digests")
+    if earlier is not None:
+        texts = texts.unionByName(earlier.select(earlier[key].alias("doc_id"), earlier[text].alias("text")))
+    if rows.limit(1).count():
+        fold_digests(spark.readStream.schema(rows.schema).parquet(f"{folder}/digests"), f"{folder}/state", f"{folder}/entries")
         entries = latest_entries(spark.read.schema(
             "digest string, first struct<rank:int,keep_id:bigint>, group_size bigint, delivery int").parquet(f"{folder}/entries"))
     else:
