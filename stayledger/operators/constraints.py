@@ -194,7 +194,8 @@ def _row_and_key_violations(df: DataFrame, name: str, room_digits: int) -> DataF
     of_key = F.when(F.col("_key").isNull(), "null_key").when(F.col("_rows") > 1, "duplicate_key")
     same = type_key("_key") if name == "room_type" else key_text("_key")
     failed.append(F.when(of_key.isNotNull(), F.struct(same.alias("key"), of_key.alias("rule"))))
-    return (keys.select(F.explode(F.array_compact(F.array(*failed))).alias("found"))
+    return (keys.where((F.col("_failed") != 0) | of_key.isNotNull())
+            .select(F.explode(F.array_compact(F.array(*failed))).alias("found"))
             .select(F.lit(name).alias("table_name"), "found.key", "found.rule"))
 
 
