@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.expressions import digit_length, key_text, type_key
+from stayledger.functions.joins import broadcast_if, fits
+from stayledger.session import run_folder, shuffles_freed
 from stayledger.sources.schemas import KEYS, STAY_TABLES
 from stayledger.sources.tables import Tables
 
@@ -142,7 +144,14 @@ def check_primary_keys(t: Tables) -> DataFrame:
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
-    """Rows whose references name no existing parent row."""
+    """Rows whose references name no existing parent row.
+
+    The different references are matched first, so that neither a parent named
+    by very many rows nor the rows themselves are shuffled; the few that are
+    missing then pick their rows.
+    """
+    spark = t.booking.sparkSession
+    folder = run_folder(spark, "missing_parents")
     parts = []
     for child, column, parent, parent_key in REFERENCES:
         c = _frame(t, child)
@@ -150,12 +159,16 @@ def check_foreign_keys(t: Tables) -> DataFrame:
             ref, parent_ref = type_key(column), type_key(parent_key)
         else:
             ref, parent_ref = F.col(column), F.col(parent_key)
-        parents = _frame(t, parent).select(parent_ref.alias("_ref")).distinct()
-        dangling = (c.where(F.col(column).isNotNull()).select(
-            key_text(KEYS[child]).alias("key"), ref.alias("_ref"), key_text(column).alias("value"))
-            .join(parents, "_ref", "left_anti"))
-        parts.append(dangling.select(F.lit(child).alias("table_name"), "key",
-                                     F.lit(f"fk_{column}").alias("rule"), "value"))
+        refs = c.where(F.col(column).isNotNull()).select(ref.alias("_ref")).distinct()
+        missing = refs.join(_frame(t, parent).select(parent_ref.alias("_ref")), "_ref", "left_anti")
+        path = f"{folder}/{child}-{column}"
+        with shuffles_freed(spark):
+            missing.write.parquet(path)
+        missing = spark.read.schema(missing.schema).parquet(path)
+        dangling = (c.select(F.col(KEYS[child]).alias("_key"), F.col(column).alias("_value"), ref.alias("_ref"))
+                    .join(broadcast_if(missing, fits(missing)), "_ref"))
+        parts.append(dangling.select(F.lit(child).alias("table_name"), key_text("_key").alias("key"),
+                                     F.lit(f"fk_{column}").alias("rule"), key_text("_value").alias("value")))
     return _union(parts).distinct()
 
 

@@ -81,3 +81,22 @@ def test_audit_scans_each_table_once_for_its_rows_and_keys(spark, sf001):
     plan = own._jdf.queryExecution().executedPlan().toString()
     plan = plan.split("== Initial Plan ==")[-1]
     assert plan.count("FileScan parquet") == 6
+
+
+def test_reference_check_shuffles_only_the_references(spark):
+    # Made-up stays for the test: fifty in room 1, and three that name missing guests.
+    stays = [(n, 1, 5 if n < 2 else None, None, None, None) for n in range(50)] + [(90, None, 7, None, None, None), (91, None, None, None, None, None)]
+    booking = spark.createDataFrame(stays, "booking_id long, room_num long, guest_id long, check_in timestamp_ntz, check_out timestamp_ntz, misc_charges decimal(10,2)")
+    t = Tables(room_type=load_values(spark, "room_type", []), room=load_values(spark, "room", [(1, None, False)]),
+               guest=load_values(spark, "guest", []), staff=load_values(spark, "staff", []), booking=booking,
+               room_service=load_values(spark, "room_service", []))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = constraints.check_foreign_keys(t)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r.key, r.rule, r.value) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [("0", "fk_guest_id", "5"), ("1", "fk_guest_id", "5"), ("90", "fk_guest_id", "7")]
+    assert "SortMergeJoin" not in plan
