@@ -104,6 +104,7 @@ FOLD_INPUT = StructType([
 FOLD_OUTPUT = StructType([
     StructField("rec", StringType()),
     StructField("seq", LongType()),
+    StructField("op", StringType()),
     StructField("status", StringType()),
     StructField("total_charges", TOTAL),
     StructField("misc_after", MONEY),
@@ -147,7 +148,7 @@ def _set_status(room: dict, occupied: bool) -> int:
 def _apply(r: dict, rooms: dict, books: dict) -> dict:
     """Apply one command to one component's state; return its outcome row."""
     op, bid = r["op"], r["booking_id"]
-    out = {"rec": "O", "seq": r["seq"], "status": OK}
+    out = {"rec": "O", "seq": r["seq"], "op": op, "booking_id": bid, "status": OK}
     b = books.get(bid) if bid is not None else None
     if b is not None and b["deleted"]:
         b = None
@@ -300,7 +301,7 @@ def room_node(c: str):
 
 
 def _settle(df: DataFrame, status) -> DataFrame:
-    return df.select("seq", "op", "booking_id", status.alias("status"))
+    return df.select("seq", "op", "booking_id", status.alias("status"), F.lit(None).cast(TOTAL).alias("total_charges"))
 
 
 def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
@@ -340,8 +341,8 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
 
     # Bookings the log touches: the snapshot rows it names and the ids check-ins open.
     named = cmds.where(F.col("booking_id").isNotNull()).select("booking_id").distinct()
-    touched = t.booking.join(named, "booking_id", "left_semi")
-    touched = touched.checkpoint()
+    stays = t.booking.join(named.withColumn("_named", F.lit(True)), "booking_id", "left").checkpoint()
+    touched = stays.where("_named").select(*t.booking.columns)
     snap_edges = touched.select(
         "booking_id",
         F.when(F.col("room_num").isNotNull(), room_node("room_num"))
@@ -374,7 +375,7 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
     # Service rows may name a booking before it exists; its stay takes them over.
     totals = service_totals(t.with_(room_service=t.room_service.join(named, "booking_id", "left_semi")))
     totals = totals.select("booking_id", F.col("service_sum").cast(TOTAL).alias("service_sum"),
-                           F.col("service_rows").isNotNull().alias("has_services"))
+                           F.col("service_rows").isNotNull().alias("has_services")).checkpoint()
     routed_in = (checkins.where(F.col("_room").isNotNull()).join(totals, "booking_id", "left")
                  .withColumn("_n", room_node("room_num"))
                  .join(node_group, "_n", "left")
@@ -422,28 +423,27 @@ def replay(t: Tables, commands: DataFrame, arrival: str | None = None,
               .mapInArrow(fold_partitions, FOLD_OUTPUT))
     folded = folded.checkpoint()
 
-    folded_out = (folded.where(F.col("rec") == "O").select("seq", "status", "total_charges", "misc_after")
-                  .join(cmds.select("seq", "op", "booking_id"), "seq"))
-    # Saved once: the new service ids need them three times.
+    # Saved once: the new service ids need them twice.
     outcomes = reduce(DataFrame.unionByName, settled + [
-        folded_out.select("seq", "op", "booking_id", "status"),
-        preset.select("seq", "op", "booking_id", "status")]).checkpoint()
+        folded.where(F.col("rec") == "O").select("seq", "op", "booking_id", "status", "total_charges")]).checkpoint()
 
     # Accepted services take ids in seq order.
-    accepted = (outcomes.where((F.col("op") == "service") & (F.col("status") == OK)).select("seq")
-                .join(cmds.select("seq", "description", "staff_id", "booking_id", "amount"), "seq"))
+    served = F.col("op").eqNullSafe("service") & F.col("status").eqNullSafe(OK)
+    accepted = (outcomes.where(served).select("seq")
+                .join(cmds.where(F.col("op") == "service").select("seq", "op", "description", "staff_id", "booking_id", "amount"), "seq"))
     accepted = assign_ids(accepted, "seq", high_water_mark(t.room_service, "service_id"), "service_id")
     accepted = accepted.checkpoint()
     new_services = accepted.select("service_id", "description", "staff_id", "booking_id",
                                    round_whole("amount").alias("service_cost"))
     room_service = t.room_service.unionByName(new_services)
 
-    outcomes = (outcomes.join(accepted.select("seq", "service_id"), "seq", "left")
-                .join(folded_out.select("seq", "total_charges"), "seq", "left")
+    unserved = outcomes.where(~served).unionByName(_settle(preset, F.col("status")))
+    outcomes = (unserved.unionByName(accepted.withColumn("status", F.lit(OK)).select("seq", "op", "booking_id", "status", "service_id"), True)
                 .select(*OUTCOME_COLUMNS))
 
     finals = folded.where(F.col("rec") == "B").select(*SCHEMAS["booking"].fieldNames(), "deleted")
-    booking = (t.booking.join(finals.select("booking_id"), "booking_id", "left_anti")
+    # Every touched stay has a final row.
+    booking = (stays.where(F.col("_named").isNull()).select(*t.booking.columns)
                .unionByName(finals.where(~F.col("deleted")).drop("deleted")))
     room_final = folded.where(F.col("rec") == "R").select("room_num", F.col("room_status").alias("_new"))
     room = t.room.join(room_final, "room_num", "left").select(

@@ -33,7 +33,7 @@ from stayledger.plans import ingest, runs
 from stayledger.session import run_folder
 from stayledger.sources import dump
 from stayledger.sources.schemas import KEYS
-from stayledger.sources.tables import load_tables, scan_table, table_path, write_table
+from stayledger.sources.tables import load_tables, load_unique, scan_table, table_path, write_table
 from stayledger.streaming import desk as live
 from stayledger.streaming import profiles as live_profiles
 
@@ -332,7 +332,7 @@ def apply_desk_commands(spark: SparkSession, root: str) -> DataFrame:
     """Replay the whole desk log in seq order; writes new booking, room and
     room_service snapshots and the outcome table."""
     def body(out: str) -> None:
-        t = _tables(spark, root)
+        t = load_unique(spark, root)
         result = replay.replay(t, _desk_log(t, None).checkpoint())
         write_table(result.outcomes, f"{out}/outcomes")
         write_table(result.events, f"{out}/events")

@@ -9,9 +9,15 @@ from __future__ import annotations
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stayledger.functions.joins import broadcast_if, fits
+from stayledger.session import run_folder, shuffles_freed
 from stayledger.sources.schemas import KEYS, SCHEMAS
 
+# Repeated keys above this many are matched by shuffle instead of broadcast.
+MAX_REPEATED_KEYS = 2_000_000
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -95,6 +101,32 @@ def load_tables(spark: SparkSession, root: str, deduplicate: bool = True,
     return tables.deduplicated() if deduplicate else tables
 
 
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with each ``key`` once, where rows of one key are whole copies.
+
+    Keys are counted first, so that only they are shuffled: rows whose key
+    stands once pass through, and only the others are grouped.
+    """
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'repeated_keys')}/{key}"
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    with shuffles_freed(spark):
+        repeated.write.parquet(path)
+    repeated = spark.read.schema(repeated.schema).parquet(path)
+    repeated = broadcast_if(repeated, fits(repeated, MAX_REPEATED_KEYS))
+    copies = df.join(repeated, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+    return (df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti")
+            .unionByName(copies.dropDuplicates([key])))
+
+
+def load_unique(spark: SparkSession, root: str, logs: bool = True) -> Tables:
+    """:func:`load_tables` for jobs that use whole tables several times: keys
+    are counted once, and no later use groups a whole table by key again."""
+    raw = load_tables(spark, root, deduplicate=False, logs=logs)
+    names = ("booking", "room_service", "desk_command") if logs else ("booking", "room_service")
+    return replace(raw.deduplicated(), **{n: without_copies(getattr(raw, n), KEYS[n]) for n in names})
+
+
 def write_tables(tables: Tables, root: str, names: list[str] | None = None) -> str:
     """Write the named tables (default: all present) as a snapshot under ``root``."""
     for name in names or tables.names():
