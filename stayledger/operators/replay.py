@@ -226,12 +226,25 @@ def _final_rows(rooms: dict, books: dict) -> list[dict]:
     return rows
 
 
+def _values(column: pa.Array) -> list:
+    """The values of a column as Python objects; only known ones are converted."""
+    known = column.drop_null() if column.null_count else column
+    plain = pa.types.is_integer(column.type) or pa.types.is_timestamp(column.type)
+    values = known.to_numpy(zero_copy_only=False).tolist() if plain else known.to_pylist()
+    if not column.null_count:
+        return values
+    following = iter(values)
+    return [next(following) if valid else None for valid in column.is_valid().to_numpy(zero_copy_only=False).tolist()]
+
+
 def fold_partitions(batches):
     """Walk one partition sorted by (component, row kind, arrival, seq)."""
     out_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in FOLD_OUTPUT.fields])
     current, rooms, books, out = None, {}, {}, []
     for batch in batches:
-        for r in batch.to_pylist():
+        names = batch.schema.names
+        for values in zip(*map(_values, batch.columns)):
+            r = dict(zip(names, values))
             g = (r["grp_kind"], r["grp_id"])
             if g != current:
                 if current is not None:
