@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from stayledger.functions.expressions import elapsed_seconds, event_time, wall_clock
 from stayledger.operators.replay import LATE, replay
 from stayledger.operators.reports import billing
-from stayledger.sources.tables import Tables, load_tables
+from stayledger.sources.tables import Tables, load_unique
 from stayledger.streaming.changes import BASE, current_rows, delivered, write_rows
 from stayledger.streaming.sources import log_stream, run_available
 
@@ -138,6 +138,8 @@ def linked_to(t: Tables, log: DataFrame, delivery: int) -> tuple[DataFrame, Data
     through the rooms of stays and the stays of rooms named in the log."""
     named = log.where("booking_id is not null").select("booking_id").distinct()
     links = log.select("room_num", "booking_id").union(t.booking.join(named, "booking_id", "left_semi").select("room_num", "booking_id")).distinct().checkpoint()
+    if not log.where(F.col("delivery") != delivery).limit(1).count():  # a first delivery touches all that its log links
+        return tuple(links.where(F.col(c).isNotNull()).select(c).distinct() for c in ("room_num", "booking_id"))
     new = log.where(F.col("delivery") == delivery)
     found = {c: new.where(F.col(c).isNotNull()).select(c).distinct() for c in ("room_num", "booking_id")}
     size = -1
@@ -162,8 +164,9 @@ def stream_desk_commands(spark: SparkSession, snapshot: str, source: str, out: s
     """
     stream = deduplicated(log_stream(spark, "desk_command", source, max_files_per_trigger)).select(*DESK_COLUMNS)
 
+    t = load_unique(spark, snapshot, logs=False)
+
     def apply_batch(batch: DataFrame, n: int) -> None:
-        t = load_tables(spark, snapshot, logs=False)
         if n == 0:
             for name, rows in (("booking", t.booking), ("room", t.room), ("billing", billing(t))):
                 write_rows(rows.withColumn("gone", F.lit(False)), out, name, BASE)
