@@ -30,9 +30,9 @@ from stayledger.operators import (
     reports,
 )
 from stayledger.plans import ingest, runs
-from stayledger.session import run_folder
+from stayledger.session import run_folder, small_parts
 from stayledger.sources import dump
-from stayledger.sources.schemas import KEYS
+from stayledger.sources.schemas import KEYS, STAY_TABLES
 from stayledger.sources.tables import load_tables, load_unique, scan_table, table_path, write_table
 from stayledger.streaming import desk as live
 from stayledger.streaming import profiles as live_profiles
@@ -245,13 +245,18 @@ def check_delete_restrict(spark: SparkSession, root: str) -> DataFrame:
     return constraints.check_delete_restrict(t, constraints.cancel_keys(t))
 
 
+def _stay_rows(spark: SparkSession, root: str) -> int:
+    return sum(scan_table(spark, root, name).count() for name in STAY_TABLES)
+
+
 def audit_hotel_tables(spark: SparkSession, root: str) -> DataFrame:
     """The violation report, written with the quarantined rows kept apart."""
     out = run_folder(spark, "audit_hotel_tables")
-    report = constraints.audit(_raw_tables(spark, root))
-    write_table(report, f"{out}/violations")
-    violations = spark.read.parquet(f"{out}/violations")
-    ingest.nightly_snapshot_ingest(spark, root, f"{out}/split", violations)
+    with small_parts(spark, _stay_rows(spark, root)):
+        report = constraints.audit(_raw_tables(spark, root))
+        write_table(report, f"{out}/violations")
+        violations = spark.read.parquet(f"{out}/violations")
+        ingest.nightly_snapshot_ingest(spark, root, f"{out}/split", violations)
     return violations
 
 
@@ -262,7 +267,8 @@ def load_sql_dump(spark: SparkSession, path: str) -> DataFrame:
 
 
 def nightly_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.nightly_snapshot_ingest(spark, root, run_folder(spark, "nightly_snapshot_ingest"))
+    with small_parts(spark, _stay_rows(spark, root)):
+        return ingest.nightly_snapshot_ingest(spark, root, run_folder(spark, "nightly_snapshot_ingest"))
 
 
 def _profile_job(spark: SparkSession, root: str, job: str, actions: list[str] | None,

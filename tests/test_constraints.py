@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from stayledger import session
 from stayledger.operators import constraints
 from stayledger.plans import ingest, jobs
 from stayledger.session import run_folder
@@ -100,3 +101,21 @@ def test_reference_check_shuffles_only_the_references(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == [("0", "fk_guest_id", "5"), ("1", "fk_guest_id", "5"), ("90", "fk_guest_id", "7")]
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.audit_hotel_tables, jobs.nightly_snapshot_ingest])
+def test_larger_tables_are_audited_in_more_parts(spark, tiny, monkeypatch, job):
+    parts, audit = [], constraints.audit
+
+    def watched(t):
+        parts.append(int(spark.conf.get(session.SHUFFLE_PARTS)))
+        return audit(t)
+
+    before = {name: spark.conf.get(name) for name in (session.SHUFFLE_PARTS, *session.PART_BYTES)}
+    rows = jobs._stay_rows(spark, tiny)
+    monkeypatch.setattr(session, "PART_ROWS", rows // 20)
+    monkeypatch.setattr(constraints, "audit", watched)
+    monkeypatch.setattr(ingest, "audit", watched)
+    job(spark, tiny)
+    assert parts and min(parts) >= 20
+    assert {name: spark.conf.get(name) for name in before} == before
